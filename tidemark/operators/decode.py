@@ -76,7 +76,10 @@ def rejected_rows(decoded: DataFrame, spec: EntitySpec) -> DataFrame:
 def delete_events(log: DataFrame, spec: EntitySpec) -> DataFrame:
     """Delete records (payload.op 'd') keyed by a non-NULL ``payload.before`` key."""
     parsed = parsed_changes(log, spec)
-    return parsed.where((F.col("op") == F.lit("d")) & F.col("before_key").isNotNull()).select(
+    # A record that also decodes to a row counts as that row, not as a delete.
+    has_row = F.coalesce(F.col("after").isNotNull() & F.col(f"after.{spec.key}").isNotNull(), F.lit(False))
+    is_delete = (F.col("op") == F.lit("d")) & F.col("before_key").isNotNull() & ~has_row
+    return parsed.where(is_delete).select(
         "partition", "offset", "ts_ms", "op", F.col("before_key").alias(spec.key)
     )
 
