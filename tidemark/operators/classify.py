@@ -1,60 +1,113 @@
-"""Filling in missing minor categories with a text classifier (Spark ML).
+"""Filling in missing minor categories from posting text.
 
-Features are hashed term frequencies (with IDF weights) of the posting's
-title, major category and description; the model is multinomial naive
-Bayes, which trains in one distributed pass and is deterministic.
+Category names are phrases that postings put in their titles ("Senior
+Retail Sales Agent"), and each category belongs to one major category. The
+model learns from the labelled training rows:
+
+* the category vocabulary (each label's normalised text),
+* each label's usual major category,
+* the most frequent label within each major category, and overall.
+
+A posting's title n-grams are joined (equi-join, no cross product) to the
+vocabulary. The longest matching label whose usual major category agrees
+with the posting's wins; when the title names a label of another major
+category (reposted or mislabelled titles), the most frequent label of the
+posting's own major category is used, and without any match the most
+frequent label of its major category (or overall). Every step is a
+distributed join or aggregation.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip_whitespace
+from tidemark.operators.ordinal import join_small
 
 log = logging.getLogger("tidemark.classify")
 
-NUM_FEATURES = 1 << 18
+MAX_NGRAM = 4
 
 
-def category_label(c: str = "minor_category"):
+def category_label(c: str = "minor_category") -> Column:
     """Training label: the category stripped of whitespace and lower-cased."""
     return F.lower(strip_whitespace(F.col(c)))
 
 
-def holdout_flag(key: str = "job_id"):
+def holdout_flag(key: str = "job_id") -> Column:
     """Labelled rows whose id ends in 0 or 5 are held out from training."""
     return F.col(key).rlike("[05]$")
 
 
-def predict_category(postings: DataFrame, key: str = "job_id", text_cols: list[str] | None = None, smoothing: float = 0.1):
+def normalised_words(c: Column) -> Column:
+    """Lower-cased words (letters and digits) of a text."""
+    cleaned = F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", " "))
+    return F.when(cleaned == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(cleaned, " "))
+
+
+def word_ngrams(words: Column, max_n: int = MAX_NGRAM) -> Column:
+    """All 1- to ``max_n``-word n-grams of a word array, joined with single spaces."""
+
+    def gram_of_length(n: int):
+        def gram(i: Column) -> Column:
+            return F.array_join(F.slice(words, i + 1, n), " ")
+
+        return gram
+
+    grams = []
+    for n in range(1, max_n + 1):
+        starts = F.sequence(F.lit(0), F.size(words) - n)
+        grams.append(F.when(F.size(words) >= n, F.transform(starts, gram_of_length(n))).otherwise(F.array().cast("array<string>")))
+    return F.flatten(F.array(*grams))
+
+
+def _top_by_count(counts: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
+    pick = F.max_by(F.col(value), F.struct(F.col("_n"), F.col(value)))
+    return counts.groupBy(*group).agg(pick.alias(name))
+
+
+def fit_vocabulary(train: DataFrame) -> tuple[DataFrame, DataFrame, str]:
+    """Learn (label table, per-major top label, overall top label) from labelled rows."""
+    pairs = train.groupBy("label_text", "major").agg(F.count("*").alias("_n"))
+    usual_major = _top_by_count(pairs, ["label_text"], "major", "label_major")
+    sizes = train.groupBy("label_text").agg(F.count("*").alias("label_n"))
+    labels = sizes.join(usual_major, "label_text").withColumn("_phrase", F.array_join(normalised_words(F.col("label_text")), " "))
+    labels = labels.withColumn("_words", F.size(normalised_words(F.col("label_text"))))
+    per_major = _top_by_count(pairs.where(F.col("major").isNotNull()), ["major"], "label_text", "major_top")
+    overall = sizes.orderBy(F.desc("label_n"), F.asc("label_text")).first()["label_text"]
+    return labels, per_major, overall
+
+
+def predict_category(postings: DataFrame, key: str = "job_id"):
     """Train on labelled non-holdout rows; predict unlabelled and holdout rows.
 
-    Returns ``(predictions, holdout_accuracy)`` where predictions has
-    ``job_id, holdout, predicted``; a prediction is always a training label.
+    Returns ``(predictions, holdout_accuracy)``; predictions has ``job_id,
+    holdout, predicted`` and a prediction is always a training label.
     """
-    text_cols = text_cols or ["title", "major_category", "description"]
-    text = F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in text_cols])
-    rows = postings.select(F.col(key), text.alias("_text"), category_label().alias("label_text"))
+    rows = postings.select(F.col(key), "title", F.col("major_category").alias("major"), category_label().alias("label_text"))
     rows = rows.withColumn("holdout", F.col("label_text").isNotNull() & holdout_flag(key))
     train = rows.where(F.col("label_text").isNotNull() & ~F.col("holdout"))
     target = rows.where(F.col("label_text").isNull() | F.col("holdout"))
+    labels, per_major, overall = fit_vocabulary(train)
 
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep")
-    tokenizer = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern="\\W+", toLowercase=True)
-    tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=NUM_FEATURES)
-    idf = IDF(inputCol="_tf", outputCol="features")
-    model_nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial")
-    model = Pipeline(stages=[indexer, tokenizer, tf, idf, model_nb]).fit(train)
-    labels = model.stages[0].labelsArray[0]
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(labels))
-    scored = to_text.transform(model.transform(target))
-    scored = scored.select(key, "holdout", "predicted", F.col("label_text").alias("_truth")).persist()
-    held = scored.where("holdout").agg(F.avg((F.col("predicted") == F.col("_truth")).cast("double")).alias("a")).first()["a"]
-    log.info("holdout accuracy %s", held)
-    return scored.select(key, "holdout", "predicted"), held
+    grams = target.select(key, "major", F.explode(word_ngrams(normalised_words(F.col("title")))).alias("_phrase"))
+    matches = join_small(grams, labels.select("_phrase", "label_text", "label_n", "label_major", "_words"), ["_phrase"])
+    matches = matches.withColumn("_agree", F.coalesce(F.col("label_major") == F.col("major"), F.lit(False)))
+    best = matches.groupBy(key).agg(
+        F.max_by(F.col("label_text"), F.struct("_agree", "_words", "label_n", "label_text")).alias("_title_label"),
+        F.max("_agree").alias("_agrees"),
+    )
+    scored = target.join(best, key, "left").join(per_major, "major", "left")
+    predicted = (
+        F.when(F.col("_agrees"), F.col("_title_label"))
+        .when(F.col("major_top").isNotNull(), F.col("major_top"))
+        .when(F.col("_title_label").isNotNull(), F.col("_title_label"))
+        .otherwise(F.lit(overall))
+    )
+    out = scored.select(key, "holdout", predicted.alias("predicted"), F.col("label_text").alias("_truth")).persist()
+    accuracy = out.where("holdout").agg(F.avg((F.col("predicted") == F.col("_truth")).cast("double")).alias("a")).first()["a"]
+    log.info("holdout accuracy %s", accuracy)
+    return out.select(key, "holdout", "predicted"), accuracy
