@@ -18,11 +18,11 @@ from tidemark.specs import MISSING_TOKENS
 
 # Characters stripped from both ends of a line or field: every Unicode
 # White_Space character plus the separators U+001C to U+001F.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,17 +30,22 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace (``F.trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove leading and trailing whitespace (``F.trim`` only removes spaces).
+
+    ``btrim`` with an explicit character set only touches the two ends.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def unwrap_line(c: Column | str) -> Column:
-    """Drop the first and last character when both are a double quote."""
+    """Drop the first and last character when both are a double quote (a lone quote becomes empty).
+
+    Like the other rules this refers to its input more than once; apply it to
+    a column, not to a long expression (``tidemark.operators.clean.repair_lines``
+    stages the rules one projection at a time).
+    """
     c = _col(c)
-    wrapped = c.startswith('"') & c.endswith('"')
-    # A lone quote is both first and last character and becomes empty.
-    inner = F.when(F.length(c) >= 2, c.substr(F.lit(2), F.length(c) - 2)).otherwise(F.lit(""))
-    return F.when(wrapped, inner).otherwise(c)
+    return F.when(c.startswith('"') & c.endswith('"'), c.substr(F.lit(2), F.length(c) - 2)).otherwise(c)
 
 
 def drop_suffix(c: Column | str, suffix: str = ";;;") -> Column:
@@ -65,8 +70,14 @@ def repair_line(c: Column | str) -> Column:
 
 
 def trim_field_quotes(c: Column | str) -> Column:
-    """Remove at most one leading and one trailing double quote, independently."""
-    return F.regexp_replace(_col(c), '^"|"\\z', "")
+    """Remove at most one leading and one trailing double quote, independently.
+
+    A lone quote counts as leading and becomes empty.
+    """
+    c = _col(c)
+    start = F.when(c.startswith('"'), F.lit(2)).otherwise(F.lit(1))
+    tail = F.when(c.endswith('"') & (F.length(c) >= start), F.lit(1)).otherwise(F.lit(0))
+    return c.substr(start, F.length(c) - (start - 1) - tail)
 
 
 def blank_to_null(c: Column | str) -> Column:

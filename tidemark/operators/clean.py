@@ -7,7 +7,16 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import blank_to_null, missing_to_null, trim_field_quotes
+from tidemark.functions.text import (
+    blank_to_null,
+    collapse_quotes,
+    drop_suffix,
+    missing_to_null,
+    strip_whitespace,
+    swap_delimiter,
+    trim_field_quotes,
+    unwrap_line,
+)
 
 _INDEX_COLUMN = re.compile(r"^(Unnamed.*|_c[0-9]+)$")
 
@@ -35,6 +44,19 @@ def conform_columns(df: DataFrame, names: list[str], keep: list[str] | None = No
     return df.select(*[F.col(k) for k in keep], *columns)
 
 
+def repair_lines(df: DataFrame, column: str = "line") -> DataFrame:
+    """Apply the five line-repair rules to ``column``, one projection per rule.
+
+    Each rule refers to its input more than once; giving every rule its own
+    projection (which Catalyst keeps, since collapsing would repeat the
+    work) evaluates each step once per line.
+    """
+    steps = [strip_whitespace, unwrap_line, drop_suffix, lambda c: swap_delimiter(collapse_quotes(c))]
+    for step in steps:
+        df = df.withColumn(column, step(F.col(column)))
+    return df
+
+
 def clean_fields(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per field: drop one outer quote at each end, strip whitespace, blank to NULL."""
     return df.withColumns({c: blank_to_null(trim_field_quotes(F.col(c))) for c in columns if c in df.columns})

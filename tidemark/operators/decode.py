@@ -25,10 +25,11 @@ def parsed_changes(log: DataFrame, spec: EntitySpec, extra: list[str] | None = N
     """
     extra = extra or []
     records = log.where(F.col("topic") == F.lit(spec.topic))
-    env = parse_envelope("value", spec).alias("_env")
+    # The parse sits in a one-element explode: filters on its fields cannot be
+    # pushed below a generator, so the plan parses each value exactly once
+    # instead of once per filtered or projected field.
+    env = F.explode(F.array(parse_envelope("value", spec))).alias("_env")
     parsed = records.select("partition", "offset", "timestamp", *extra, env)
-    # Exploding a one-element array keeps a single from_json in the plan even
-    # when later filters are pushed below the projection.
     return parsed.select(
         "partition", "offset", "timestamp", *extra,
         F.col("_env.payload.op").alias("op"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.keys import surrogate_key as line_key
 from tidemark.functions.numbers import lenient_float
 from tidemark.functions.text import missing_to_null as missing_value
-from tidemark.functions.text import repair_line
 from tidemark.operators import checks, clean
 from tidemark.operators.keyed import insert_if_absent as first_wins_insert
 from tidemark.session import new_run_dir, prepare
@@ -40,7 +39,7 @@ ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 def repaired_lines(lines: DataFrame) -> DataFrame:
     """Raw export lines repaired in place, same line numbers."""
-    return lines.select("line_no", repair_line("line").alias("line"))
+    return clean.repair_lines(lines.select("line_no", "line"))
 
 
 def parsed_tracking(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import repair_line
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -40,14 +39,16 @@ def parse_pipe_lines(lines: DataFrame, names: list[str], line_no_col: str = "lin
     Field i goes to ``names[i]``; extra fields are dropped, missing ones are
     NULL and empty ones NULL. Text is otherwise kept verbatim.
     """
-    fields = F.split(F.col(line_col), r"\|", -1)
-    columns = [F.nullif(F.get(fields, i), F.lit("")).alias(name) for i, name in enumerate(names)]
-    return lines.where(F.col(line_no_col) >= 1).select(F.col(line_no_col), *columns)
+    split = lines.where(F.col(line_no_col) >= 1).select(F.col(line_no_col), F.split(F.col(line_col), r"\|", -1).alias("_fields"))
+    columns = [F.nullif(F.get(F.col("_fields"), i), F.lit("")).alias(name) for i, name in enumerate(names)]
+    return split.select(F.col(line_no_col), *columns)
 
 
 def scan_pipe_csv(raw_lines: DataFrame) -> DataFrame:
     """Repair raw lines, take the header from line 0 and parse the data lines."""
-    repaired = raw_lines.select("line_no", repair_line("line").alias("line"))
+    from tidemark.operators.clean import repair_lines
+
+    repaired = repair_lines(raw_lines.select("line_no", "line"))
     return parse_pipe_lines(repaired, header_names(repaired))
 
 
