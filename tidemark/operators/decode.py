@@ -17,25 +17,39 @@ def unique_records(log: DataFrame) -> DataFrame:
 
 
 def parsed_changes(log: DataFrame, spec: EntitySpec, extra: list[str] | None = None) -> DataFrame:
-    """Records of the entity's topic with the envelope parsed once.
-
-    Columns: partition, offset, timestamp, op, ts_ms, before_key, after
-    (a struct of the serving columns, NULL unless ``payload.after`` is an
-    object), plus ``extra`` record columns.
+    """Records of the entity's topic with the envelope parsed once, and a reject reason.
+
+    Columns: partition, offset, timestamp, op, ts_ms, before_key, after (a
+    struct of the serving columns, NULL unless ``payload.after`` is an
+    object), reason, plus ``extra`` record columns. ``reason`` is NULL for
+    records that decode to a row or are deletes, else the first of
+    'tombstone', 'malformed' (not a JSON object), 'no_payload', 'no_after',
+    'null_key'. The JSON-object test only runs for records without a payload.
     """
     extra = extra or []
     records = log.where(F.col("topic") == F.lit(spec.topic))
+    text = value_text("value")
     # The parse sits in a one-element explode: filters on its fields cannot be
     # pushed below a generator, so the plan parses each value exactly once
     # instead of once per filtered or projected field.
-    env = F.explode(F.array(parse_envelope("value", spec))).alias("_env")
-    parsed = records.select("partition", "offset", "timestamp", *extra, env)
+    parsed_value = F.struct(parse_envelope("value", spec).alias("env"), text.alias("text"))
+    parsed = records.select("partition", "offset", "timestamp", "value", *extra, F.explode(F.array(parsed_value)).alias("_p"))
+    payload = F.col("_p.env.payload")
+    after = payload.getField("after")
+    op = payload.getField("op")
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("tombstone"))
+        .when(payload.isNull(), F.when(is_json_object(F.col("_p.text")), F.lit("no_payload")).otherwise(F.lit("malformed")))
+        .when(after.isNull(), F.when(F.coalesce(op == F.lit("d"), F.lit(False)), F.lit(None)).otherwise(F.lit("no_after")))
+        .when(after.getField(spec.key).isNull(), F.lit("null_key"))
+    )
     return parsed.select(
         "partition", "offset", "timestamp", *extra,
-        F.col("_env.payload.op").alias("op"),
-        F.col("_env.payload.ts_ms").cast("long").alias("ts_ms"),
-        F.col(f"_env.payload.before.{spec.key}").alias("before_key"),
-        F.col("_env.payload.after").alias("after"),
+        op.alias("op"),
+        payload.getField("ts_ms").cast("long").alias("ts_ms"),
+        payload.getField("before").getField(spec.key).alias("before_key"),
+        after.alias("after"),
+        reason.alias("reason"),
     )
 
 
@@ -48,6 +62,12 @@ def typed_columns(spec: EntitySpec) -> list[Column]:
     return cols
 
 
+def rows_from_parsed(parsed: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Decoded rows (``partition, offset, ts_ms, op`` and serving columns) of parsed records."""
+    rows = parsed.where(F.col("after").isNotNull()).select("partition", "offset", "ts_ms", "op", *typed_columns(spec))
+    return rows.where(F.col(spec.key).isNotNull())
+
+
 def decode_changes(log: DataFrame, spec: EntitySpec, unique: bool = True) -> DataFrame:
     """Rows of ``partition, offset, op`` and the serving columns.
 
@@ -55,9 +75,7 @@ def decode_changes(log: DataFrame, spec: EntitySpec, unique: bool = True) -> Dat
     NULL key give no row; an empty key stays. With ``unique`` each
     (partition, offset) appears once.
     """
-    parsed = parsed_changes(log, spec)
-    rows = parsed.where(F.col("after").isNotNull()).select("partition", "offset", "ts_ms", "op", *typed_columns(spec))
-    rows = rows.where(F.col(spec.key).isNotNull())
+    rows = rows_from_parsed(parsed_changes(log, spec), spec)
     if unique:
         rows = rows.dropDuplicates(["partition", "offset"])
     return rows
@@ -85,35 +103,17 @@ def delete_events(log: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
-def quarantine_reasons(log: DataFrame, keys_by_topic: dict[str, str]) -> DataFrame:
+def quarantine_reasons(log: DataFrame, specs: list[EntitySpec]) -> DataFrame:
     """Records that yield no row and are not deletes, with the first failing reason.
 
     Order: 'tombstone' (NULL value), 'malformed' (not a JSON object),
     'no_payload', 'no_after' (unless op is 'd'), 'null_key'. Each record
     counts once per (topic, partition, offset).
     """
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    records = unique_records(log.where(F.col("topic").isin(list(keys_by_topic))))
-    key_names = sorted(set(keys_by_topic.values()))
-    after = StructType([StructField(k, StringType()) for k in key_names])
-    payload = StructType([StructField("op", StringType()), StructField("after", after)])
-    text = value_text("value")
-    parsed = records.select(
-        "topic", "partition", "offset", F.col("value").isNull().alias("_tomb"),
-        is_json_object(text).alias("_obj"),
-        F.from_json(text, StructType([StructField("payload", payload)])).alias("_env"),
-    )
-    key_value = None
-    for topic, key in keys_by_topic.items():
-        key_value = F.when(F.col("topic") == F.lit(topic), F.col(f"_env.payload.after.{key}")) if key_value is None else key_value.when(
-            F.col("topic") == F.lit(topic), F.col(f"_env.payload.after.{key}")
+    out = None
+    for spec in specs:
+        part = parsed_changes(log, spec).where(F.col("reason").isNotNull()).select(
+            F.lit(spec.topic).alias("topic"), "partition", "offset", "reason"
         )
-    reason = (
-        F.when(F.col("_tomb"), F.lit("tombstone"))
-        .when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit("malformed"))
-        .when(F.col("_env.payload").isNull(), F.lit("no_payload"))
-        .when(F.col("_env.payload.after").isNull() & F.coalesce(F.col("_env.payload.op") != F.lit("d"), F.lit(True)), F.lit("no_after"))
-        .when(F.col("_env.payload.after").isNotNull() & key_value.isNull(), F.lit("null_key"))
-    )
-    return parsed.select("topic", "partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
+        out = part if out is None else out.unionByName(part)
+    return out.dropDuplicates(["topic", "partition", "offset"])

@@ -119,7 +119,7 @@ def change_log_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that yield no row and are not deletes, with the reason; written as a table."""
     prepare(spark)
-    rejects = decode.quarantine_reasons(_change_log(spark, tables_dir), {POSTINGS.topic: POSTINGS.key, TRACKING.topic: TRACKING.key})
+    rejects = decode.quarantine_reasons(_change_log(spark, tables_dir), [POSTINGS, TRACKING])
     path = f"{new_run_dir(spark, 'quarantine')}/rejects"
     rejects.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.fs import exists
-from tidemark.operators.decode import accepted_rows, decode_changes, quarantine_reasons, rejected_rows
+from tidemark.operators.decode import accepted_rows, parsed_changes, rejected_rows, rows_from_parsed
 from tidemark.operators.keyed import first_by, last_by
 from tidemark.operators.history import change_events
 from tidemark.specs import EntitySpec
@@ -134,45 +134,38 @@ class ServingTable:
     def write_first_wins(self, records: DataFrame, writer: str, batch: int, count_column: str | None = None) -> None:
         """Serve the first accepted row of each new key found in ``records``.
 
-        Rows are decoded, split into accepted and rejected by width, and per
-        key the first accepted row in event order is kept unless the key is
-        already served. Undecodable records and too-wide rows go to the
-        rejects with a reason. Empty batches write nothing.
+        Values are parsed once; rows are split into accepted and rejected by
+        width, and per key the first accepted row in event order is kept
+        unless the key is already served. Undecodable records and too-wide
+        rows go to the rejects with a reason. Empty batches write nothing.
         """
-        if records.isEmpty():
-            return
-        records = records.persist()
+        spec = self.spec
+        parsed = parsed_changes(records, spec).persist()
         try:
-            spec = self.spec
+            if parsed.isEmpty():
+                return
             written_at = self.spark.sql("SELECT current_timestamp() AS t").first()["t"]
-            decoded = decode_changes(records, spec, unique=False)
+            decoded = rows_from_parsed(parsed, spec)
             candidates = first_by(accepted_rows(decoded, spec), [spec.key], EVENT_ORDER, spec.serving_columns[1:])
-            new_rows = candidates.join(self.keys_except(writer, batch), spec.key, "left_anti").withColumn(
-                "updated_at", F.lit(written_at).cast("timestamp")
+            new_rows = candidates.join(self.keys_except(writer, batch), spec.key, "left_anti").select(
+                *spec.serving_columns, F.lit(written_at).cast("timestamp").alias("updated_at")
             )
-            observed = Observation(f"written_{writer}_{batch}")
-            new_rows = new_rows.observe(observed, F.count(F.lit(1)).alias("n"))
-            _write_partition(new_rows.select(*spec.serving_columns, "updated_at"), self.rows_path, writer, batch)
-            mine = self.written().where((F.col("_writer") == F.lit(writer)) & (F.col("_batch") == F.lit(batch)))
+            written = Observation(f"written_{writer}_{batch}")
+            _write_partition(new_rows.observe(written, F.count(F.lit(1)).alias("n")), self.rows_path, writer, batch)
             if count_column:
-                counts = mine.groupBy(count_column).agg(F.count("*").alias("job_count"))
-                _write_partition(counts, self.counts_path, writer, batch)
-            too_wide = rejected_rows(decoded, spec).select(
-                F.lit(spec.topic).alias("topic"), "partition", "offset", spec.key, "reason"
-            )
-            undecodable = quarantine_reasons(records, {spec.topic: spec.key}).select(
-                "topic", "partition", "offset", F.lit(None).cast("string").alias(spec.key), "reason"
+                mine = self.written().where((F.col("_writer") == F.lit(writer)) & (F.col("_batch") == F.lit(batch)))
+                _write_partition(mine.groupBy(count_column).agg(F.count("*").alias("job_count")), self.counts_path, writer, batch)
+            too_wide = rejected_rows(decoded, spec).select(F.lit(spec.topic).alias("topic"), "partition", "offset", spec.key, "reason")
+            undecodable = parsed.where(F.col("reason").isNotNull()).select(
+                F.lit(spec.topic).alias("topic"), "partition", "offset", F.lit(None).cast("string").alias(spec.key), "reason"
             )
             rejects = too_wide.unionByName(undecodable).dropDuplicates(["topic", "partition", "offset"])
-            _write_partition(rejects, self.rejects_path, writer, batch)
-            reject_schema = f"topic string, `partition` int, `offset` bigint, `{spec.key}` string, reason string"
-            rejected = _read_parts(self.spark, self.rejects_path, reject_schema).where(
-                (F.col("_writer") == F.lit(writer)) & (F.col("_batch") == F.lit(batch))
-            ).count()
-            seen = records.where(F.col("topic") == F.lit(spec.topic)).count()
-            self._record_batch(writer, batch, seen, observed.get.get("n", 0), rejected, written_at)
+            rejected = Observation(f"rejected_{writer}_{batch}")
+            _write_partition(rejects.observe(rejected, F.count(F.lit(1)).alias("n")), self.rejects_path, writer, batch)
+            seen = parsed.count()
+            self._record_batch(writer, batch, seen, written.get.get("n", 0), rejected.get.get("n", 0), written_at)
         finally:
-            records.unpersist()
+            parsed.unpersist()
 
     def write_latest_events(self, records: DataFrame, writer: str, batch: int) -> None:
         """Store each key's last accepted version or delete of ``records`` (merge on read)."""
