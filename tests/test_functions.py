@@ -106,3 +106,15 @@ def test_pipe_parsing(spark):
     parsed = parse_pipe_lines(lines, ["a", "b", "vp"])
     rows = [tuple(r) for r in parsed.orderBy("line_no").collect()]
     assert rows == [(1, "1", '"x', 'y"'), (2, "1", None, None), (3, "1", None, "3")]
+
+
+def test_create_tables_types(spark):
+    import tempfile
+
+    from tidemark.sinks.tables import create_tables
+
+    names = create_tables(spark, tempfile.mkdtemp(prefix="tables-"), database="tidemark_test")
+    assert len(names) == 4
+    serving = spark.table("tidemark_test.serving_search_by_jobid")
+    assert dict(serving.dtypes)["pay_from"] == "float"
+    assert spark.table("tidemark_test.source_tracking_events").columns[0] == "uuid"
