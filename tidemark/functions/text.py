@@ -32,9 +32,14 @@ def _col(c: Column | str) -> Column:
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (``F.trim`` only removes spaces).
 
-    ``btrim`` with an explicit character set only touches the two ends.
+    The first and last characters are checked before trimming, since most
+    values need none. Refers to its input more than once: apply it to a
+    column, not a long expression.
     """
-    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
+    c = _col(c)
+    ends = F.lit(WHITESPACE_CHARS)
+    needs_trim = (F.instr(ends, F.substring(c, 1, 1)) > 0) | (F.instr(ends, F.substring(c, -1, 1)) > 0)
+    return F.when(needs_trim, F.btrim(c, ends)).otherwise(c)
 
 
 def unwrap_line(c: Column | str) -> Column:
@@ -61,7 +66,7 @@ def collapse_quotes(c: Column | str) -> Column:
 
 def swap_delimiter(c: Column | str) -> Column:
     """Turn every comma into a pipe, inside quotes too."""
-    return F.translate(_col(c), ",", "|")
+    return F.replace(_col(c), F.lit(","), F.lit("|"))
 
 
 def repair_line(c: Column | str) -> Column:

@@ -59,7 +59,9 @@ def repair_lines(df: DataFrame, column: str = "line") -> DataFrame:
 
 def clean_fields(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per field: drop one outer quote at each end, strip whitespace, blank to NULL."""
-    return df.withColumns({c: blank_to_null(trim_field_quotes(F.col(c))) for c in columns if c in df.columns})
+    present = [c for c in columns if c in df.columns]
+    unquoted = df.withColumns({c: trim_field_quotes(F.col(c)) for c in present})
+    return unquoted.withColumns({c: blank_to_null(F.col(c)) for c in present})
 
 
 def nullify_missing(df: DataFrame, columns: list[str]) -> DataFrame:

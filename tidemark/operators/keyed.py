@@ -35,4 +35,17 @@ def insert_if_absent(incoming: DataFrame, stored_keys: DataFrame, key: str, orde
     read, and the anti join runs on it alone.
     """
     candidates = first_by(incoming.where(F.col(key).isNotNull()), [key], order_cols, value_cols)
-    return candidates.join(stored_keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    return candidates.join(stored_matching(stored_keys, candidates, key), key, "left_anti")
+
+
+def stored_matching(stored_keys: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """Stored keys that also occur among ``candidates``.
+
+    When the candidate keys are few (checked by a count) they are broadcast,
+    so the large stored key column is scanned but never shuffled; otherwise
+    this is an ordinary shuffled semi join.
+    """
+    from tidemark.operators.ordinal import join_small
+
+    stored = stored_keys.select(key).where(F.col(key).isNotNull())
+    return join_small(stored, candidates.select(key).distinct(), [key], "left_semi")

@@ -18,8 +18,9 @@ SESSION_GAP_SECONDS = 1800
 # Events are cut into per-user buckets of this many seconds of event time.
 SESSION_BUCKET_SECONDS = 300
 LATE_SECONDS = 3600
-# Load-order buckets are prefixes of the ISO load-time text (to the minute).
-LOAD_PREFIX_CHARS = 16
+# Load-order buckets are prefixes of the ISO load-time text (to the second),
+# so even a bulk load stamped within one minute spreads over many buckets.
+LOAD_PREFIX_CHARS = 19
 
 
 def ntz_seconds(c: Column) -> Column:

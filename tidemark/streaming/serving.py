@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.fs import exists
 from tidemark.operators.decode import accepted_rows, parsed_changes, rejected_rows, rows_from_parsed
-from tidemark.operators.keyed import first_by, last_by
+from tidemark.operators.keyed import first_by, last_by, stored_matching
 from tidemark.operators.history import change_events
 from tidemark.specs import EntitySpec
 
@@ -141,13 +141,16 @@ class ServingTable:
         """
         spec = self.spec
         parsed = parsed_changes(records, spec).persist()
+        candidates = None
         try:
             if parsed.isEmpty():
                 return
             written_at = self.spark.sql("SELECT current_timestamp() AS t").first()["t"]
             decoded = rows_from_parsed(parsed, spec)
             candidates = first_by(accepted_rows(decoded, spec), [spec.key], EVENT_ORDER, spec.serving_columns[1:])
-            new_rows = candidates.join(self.keys_except(writer, batch), spec.key, "left_anti").select(
+            candidates = candidates.persist()
+            served = stored_matching(self.keys_except(writer, batch), candidates, spec.key)
+            new_rows = candidates.join(served, spec.key, "left_anti").select(
                 *spec.serving_columns, F.lit(written_at).cast("timestamp").alias("updated_at")
             )
             written = Observation(f"written_{writer}_{batch}")
@@ -166,6 +169,8 @@ class ServingTable:
             self._record_batch(writer, batch, seen, written.get.get("n", 0), rejected.get.get("n", 0), written_at)
         finally:
             parsed.unpersist()
+            if candidates is not None:
+                candidates.unpersist()
 
     def write_latest_events(self, records: DataFrame, writer: str, batch: int) -> None:
         """Store each key's last accepted version or delete of ``records`` (merge on read)."""
