@@ -121,7 +121,7 @@ def quarantine_bad_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     rejects = decode.quarantine_reasons(_change_log(spark, tables_dir), [POSTINGS, TRACKING])
     path = f"{new_run_dir(spark, 'quarantine')}/rejects"
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

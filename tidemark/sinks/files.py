@@ -11,14 +11,17 @@ from tidemark.fs import exists
 
 
 def write_lines(lines: DataFrame, path: str, order_col: str = "line_no", line_col: str = "line", single_file: bool = True) -> None:
-    """Write lines as text in ``order_col`` order, replacing ``path``.
+    """Write lines as text in ``order_col`` order to a new folder ``path``.
+
+    An existing ``path`` is an error: the writer never removes data it did
+    not make.
 
     With ``single_file`` the output is one part file (one writer, as a
     single file requires); otherwise part files are written in parallel and
     their name order is the line order.
     """
     ordered = lines.repartitionByRange(1, order_col) if single_file else lines.repartitionByRange(order_col)
-    ordered.sortWithinPartitions(order_col).select(line_col).write.mode("overwrite").text(path)
+    ordered.sortWithinPartitions(order_col).select(line_col).write.option("lineSep", "\n").mode("errorifexists").text(path)
 
 
 @dataclass

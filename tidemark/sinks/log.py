@@ -3,8 +3,9 @@
 Records are assigned to partitions by key hash, so all records of one key
 share a partition, and numbered 0, 1, 2, ... per topic partition by a
 distributed ordinal (no per-partition single-task window). The log is
-written with ``partitionBy("topic")`` into a folder of its own in one job,
-so a retried run replaces its output instead of adding records twice.
+written with ``partitionBy("topic")`` into a new folder in one job; Spark's
+commit protocol makes the job's output appear whole or not at all, and a
+rerun writes to a fresh folder, so records are never added twice.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def publish(records: DataFrame, path: str, num_partitions: int = DEFAULT_PARTITI
         "key", "value", "topic", "partition", "offset",
         F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestampType"),
     )
-    out.write.mode("overwrite").partitionBy("topic").parquet(path)
+    out.write.mode("errorifexists").partitionBy("topic").parquet(path)
     return read_log(records.sparkSession, path)
 
 

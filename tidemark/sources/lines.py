@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 text file as ``(line_no, line)`` in file order, from 0.
 
+    Lines end at '\n' only, so a carriage return stays part of its line.
+
     Each split is numbered on its own and a running total of split sizes is
     added, so numbering is distributed (no single-task global window).
     """
     from tidemark.operators.ordinal import group_index
 
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
@@ -54,9 +56,11 @@ def scan_pipe_csv(raw_lines: DataFrame) -> DataFrame:
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a standard quoted CSV file with a header, every column as text."""
+    # A quoted empty field stays an empty string; an unquoted empty field is NULL.
     return (
         spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("inferSchema", False).csv(path)
+        .option("inferSchema", False).option("nullValue", "\u0000").option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
 
 
