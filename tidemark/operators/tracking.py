@@ -58,9 +58,8 @@ def clicks_per_category(tracking: DataFrame, served: DataFrame) -> DataFrame:
     """
     per_job = clicks_per_job(tracking)
     joined = per_job.join(served.select("job_id", "minor_category"), "job_id")
-    return joined.groupBy("minor_category").agg(
-        F.sum("clicks").cast("long").alias("clicks"), F.countDistinct("job_id").alias("jobs")
-    )
+    # One row per clicked job after the pre-aggregation, so counting rows counts jobs.
+    return joined.groupBy("minor_category").agg(F.sum("clicks").cast("long").alias("clicks"), F.count("*").alias("jobs"))
 
 
 def conversion_rate_per_job(tracking: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def publish_posting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The postings' change history as one log: snapshot events first, then changes."""
     prepare(spark)
     records = posting_history_records(spark, tables_dir)
-    return publish(records, f"{new_run_dir(spark, 'publish_posting_changes')}/log", order=["_phase", "key", "value"]).select(
+    return publish(records, f"{new_run_dir(spark, 'publish_posting_changes')}/log", order=["_phase", "key", F.xxhash64("value")]).select(
         "key", "value", "topic", "partition", "offset"
     )
 

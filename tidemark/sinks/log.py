@@ -24,9 +24,10 @@ def number_records(records: DataFrame, num_partitions: int = DEFAULT_PARTITIONS,
     """Add ``partition`` (from the key) and dense per-partition ``offset``.
 
     ``records`` has ``topic, key, value``; ``order`` fixes the order of
-    offsets within a partition (default: key bytes, then value bytes).
+    offsets within a partition (default: key bytes, then a 64-bit hash of the
+    value, which sorts far cheaper than the value bytes themselves).
     """
-    order = order or ["key", "value"]
+    order = order or ["key", F.xxhash64("value")]
     parted = records.withColumn("partition", assign_partition(F.col("key"), num_partitions))
     return group_index(parted, ["topic", "partition"], order, name="offset")
 
