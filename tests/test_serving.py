@@ -72,3 +72,48 @@ def test_rejects_and_metrics(spark, odd_dir):
     assert metrics.count() > 1
     rejects = serving.serve_jobs_rejects(spark, odd_dir)
     assert rejects.groupBy("partition", "offset").count().where("count > 1").count() == 0
+
+
+def test_end_to_end_jobs_serves_source_rows(spark, small_dir):
+    from tidemark.functions.numbers import lenient_float
+    from tidemark.operators.checks import too_wide_columns
+    from tidemark.plans import end_to_end, ingest
+
+    final = end_to_end.jobs_end_to_end(spark, small_dir)
+    served = read_table(spark, small_dir, "served_jobs")
+    source = ingest.postings_table(spark, small_dir, "unused").base.unionByName(
+        ingest.ingest_jobs(spark, small_dir).select(*ingest.postings_table(spark, small_dir, "unused").columns)
+    )
+    fits = source.where(too_wide_columns(POSTINGS.widths).isNull()).join(served.select("job_id"), "job_id", "left_anti")
+    expected = served.select(*COLUMNS).unionByName(
+        fits.select(*[lenient_float(c).alias(c) if c in ("pay_from", "pay_to") else F.col(c) for c in COLUMNS])
+    )
+    assert _rows(final, COLUMNS) == _rows(expected, COLUMNS)
+
+
+def test_end_to_end_tracking_serves_every_fitting_row(spark, small_dir):
+    from tidemark.operators.checks import too_wide_columns
+    from tidemark.plans import end_to_end, ingest
+
+    final = end_to_end.tracking_end_to_end(spark, small_dir)
+    store = read_table(spark, small_dir, "tracking_store").select(*TRACKING.serving_columns)
+    loaded = ingest.ingest_tracking(spark, small_dir).select(*TRACKING.serving_columns)
+    source = store.unionByName(loaded)
+    expected = source.where(too_wide_columns(TRACKING.widths).isNull())
+    cols = TRACKING.serving_columns[1:]
+    assert _rows(final, cols) == _rows(expected, cols)
+
+
+def test_batch_serving_twice_adds_nothing(spark, small_dir):
+    import uuid
+
+    from tidemark.session import work_root
+    from tidemark.sources.changes import read_change_log
+    from tidemark.streaming.serving import ServingTable
+
+    table = ServingTable(spark, f"{work_root(spark)}/twice-{uuid.uuid4().hex[:8]}", POSTINGS, base=read_table(spark, small_dir, "served_jobs"))
+    log = read_change_log(spark, f"{small_dir}/change_log.parquet")
+    table.write_first_wins(log, writer="first", batch=0)
+    once = _rows(table.rows(), [*COLUMNS, "updated_at"])
+    table.write_first_wins(log, writer="second", batch=0)
+    assert _rows(table.rows(), [*COLUMNS, "updated_at"]) == once

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import strip_whitespace
+from tidemark.functions.text import WHITESPACE_CHARS, strip_whitespace
 from tidemark.operators import postings, sessions, tracking
 from tidemark.operators.classify import predict_category
 from tidemark.operators.components import linked_groups
@@ -70,7 +70,7 @@ def duplicate_posting_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = at_snapshot(read_table(spark, tables_dir, "posting_snapshots"))
     company = F.lower(strip_whitespace(F.col("company_name")))
     title = F.lower(strip_whitespace(F.col("title")))
-    words = F.size(F.split(F.trim(F.col("description")), r"\s+"))
+    words = F.size(F.split(strip_whitespace(F.col("description")), f"[{WHITESPACE_CHARS}]+"))
     long_description = F.when(words >= MIN_DESCRIPTION_WORDS, F.sha2(F.col("description"), 256))
     return linked_groups(current, "job_id", [[company, title], [long_description]])
 

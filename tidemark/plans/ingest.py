@@ -224,10 +224,12 @@ def pending_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_rejects_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every export row marked accepted or rejected ('null_job_id')."""
+    """Every export row marked accepted or rejected ('null_job_id'); the rejects are written as a table."""
+    prepare(spark)
     export = read_table(spark, tables_dir, "posting_export").select("row_no", missing_value(F.col("job_id")).alias("job_id"))
-    split = clean.split_rejects(export, [("null_job_id", F.col("job_id").isNull())])
-    return split.select("row_no", "job_id", "accepted", "reason")
+    split = clean.split_rejects(export, [("null_job_id", F.col("job_id").isNull())]).select("row_no", "job_id", "accepted", "reason")
+    split.where(~F.col("accepted")).write.mode("errorifexists").parquet(f"{new_run_dir(spark, 'split_rejects_jobs')}/rejects")
+    return split
 
 
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
