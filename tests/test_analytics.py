@@ -106,10 +106,18 @@ def test_export_to_embedded_database_round_trip(spark, odd_dir):
     assert sorted(tuple(r) for r in back.select(*cols).collect()) == sorted(tuple(r) for r in served.select(*cols).collect())
 
 
-def test_events_per_minute_stream_counts_closed_minutes(spark, small_dir):
+def test_events_per_minute_stream_only_drops_late_rows(spark, small_dir):
+    from tidemark.plans import changes
+    from tidemark.functions.text import strip_whitespace
+
     streamed = {(r.minute, r.event_type): r.events for r in serving.events_per_minute_stream(spark, small_dir).collect()}
+    decoded = changes.decode_tracking_changes(spark, small_dir).select(
+        parse_event_time("ts").alias("t"), F.lower(strip_whitespace("custom_track")).alias("k")
+    ).where("t IS NOT NULL")
+    exact = {(r.m, r.k): r.n for r in decoded.groupBy(F.date_trunc("minute", "t").alias("m"), "k").agg(F.count("*").alias("n")).collect()}
     assert streamed
-    assert all(v > 0 for v in streamed.values())
+    assert all(key in exact and 0 < n <= exact[key] for key, n in streamed.items())
+    assert sum(streamed.values()) >= 0.5 * sum(exact.values())
 
 
 def test_pending_counts_match_resume_selection(spark, odd_dir):

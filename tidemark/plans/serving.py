@@ -13,10 +13,21 @@ from tidemark.sinks.log import land_segments
 from tidemark.sources.changes import read_change_log, stream_change_log
 from tidemark.sources.tables import read_table
 from tidemark.specs import POSTINGS, TRACKING, EntitySpec
-from tidemark.streaming.serving import InterruptedRun, ServingTable, batch_writer, run_to_end
-
-# Streams over a landed log read one segment file per micro-batch.
+from tidemark.operators.keyed import last_by
+from tidemark.streaming.serving import (
+    InterruptedRun,
+    ServingTable,
+    batch_writer,
+    read_batch_partitions,
+    run_to_end,
+    write_batch_partition,
+    writer_id,
+)
+
+# Streams over a landed log read one segment file per micro-batch, or about
+# one segment (a file per log partition) when batch count matters less.
 FILES_PER_TRIGGER = 1
+SEGMENT_FILES_PER_TRIGGER = 8
 LATE_DATA_THRESHOLD = "10 minutes"
 
 
@@ -142,23 +153,37 @@ def upsert_jobs_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 def events_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracking events per minute of event time, streamed with a watermark.
 
-    Rows arriving after the watermark has passed their minute are dropped;
-    each minute is emitted once, when the watermark closes it.
+    Counts run in update mode: each batch writes the minutes it changed
+    (under its own batch partition, so a retried batch replaces itself),
+    and the result keeps each minute's latest count. Once the watermark
+    (the latest event time seen minus ``LATE_DATA_THRESHOLD``) passes a
+    minute, its state is dropped and rows arriving later for it are ignored.
     """
     prepare(spark)
     run = new_run_dir(spark, "events_per_minute_stream")
-    stream = stream_change_log(spark, _landed(spark, tables_dir, run), FILES_PER_TRIGGER)
+    stream = stream_change_log(spark, _landed(spark, tables_dir, run), SEGMENT_FILES_PER_TRIGGER)
     parsed = parsed_changes(stream, TRACKING).where(F.col("after").isNotNull() & F.col("after.uuid").isNotNull())
     timed = parsed.select(
+        "partition", "offset",
         parse_event_time(F.col("after.ts")).cast("timestamp").alias("event_time"),
         event_type(F.col("after.custom_track")).alias("event_type"),
     ).where(F.col("event_time").isNotNull())
-    counts = timed.withWatermark("event_time", LATE_DATA_THRESHOLD).groupBy(F.window("event_time", "1 minute"), "event_type").agg(
+    # Redelivered copies of a record share its event time, so they are dropped
+    # within the same watermark that bounds the counting state.
+    unique = timed.withWatermark("event_time", LATE_DATA_THRESHOLD).dropDuplicatesWithinWatermark(["partition", "offset"])
+    counts = unique.groupBy(F.window("event_time", "1 minute"), "event_type").agg(
         F.count("*").alias("events")
     )
-    out = counts.select(F.col("window.start").alias("minute"), "event_type", "events")
-    query = out.writeStream.outputMode("append").format("parquet").option("path", f"{run}/out").option(
-        "checkpointLocation", f"{run}/checkpoint"
-    ).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return spark.read.schema("minute timestamp, event_type string, events bigint").parquet(f"{run}/out")
+    updates = counts.select(F.col("window.start").cast("timestamp_ntz").alias("minute"), "event_type", "events")
+    out = f"{run}/minutes"
+    checkpoint = f"{run}/checkpoint"
+    writer = writer_id(checkpoint)
+
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, out, writer, batch_id)
+
+    query = updates.writeStream.outputMode("update").foreachBatch(write_updates).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+    written = read_batch_partitions(spark, out, "minute timestamp_ntz, event_type string, events bigint")
+    latest = last_by(written, ["minute", "event_type"], ["_batch"], ["events"])
+    return latest.select("minute", "event_type", "events")

@@ -54,6 +54,16 @@ def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(full_schema).parquet(path)
 
 
+def write_batch_partition(df: DataFrame, path: str, writer: str, batch: int) -> None:
+    """Write ``df`` as the (writer, batch) partition of ``path``, replacing only that partition."""
+    _write_partition(df, path, writer, batch)
+
+
+def read_batch_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Everything written under ``path`` by ``write_batch_partition``, with ``_writer`` and ``_batch``."""
+    return _read_parts(spark, path, schema)
+
+
 def _others(df: DataFrame, writer: str, batch: int) -> DataFrame:
     return df.where(~((F.col("_writer") == F.lit(writer)) & (F.col("_batch") == F.lit(batch))))
 
