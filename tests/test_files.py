@@ -31,3 +31,23 @@ def test_scan_change_stream_delivers_every_record(spark, odd_dir):
     got = sorted((bytes(r.key or b""), bytes(r.value or b""), r.topic, r.partition, r.offset) for r in files.scan_change_stream(spark, odd_dir).select(*cols).collect())
     want = sorted((bytes(r.key or b""), bytes(r.value or b""), r.topic, r.partition, r.offset) for r in log.select(*cols).collect())
     assert got == want
+
+
+def test_scan_text_numbers_across_many_splits(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.sinks.files import write_lines
+    from tidemark.sources.lines import scan_text as read_text
+
+    lines = spark.range(20000).select(F.col("id").alias("line_no"), F.format_string("line %d", "id").alias("line"))
+    path = str(tmp_path / "numbers.txt")
+    write_lines(lines, path)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        numbered = read_text(spark, path)
+        assert numbered.rdd.getNumPartitions() > 4
+        assert numbered.where(F.col("line") != F.format_string("line %d", "line_no")).count() == 0
+        assert numbered.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a UTF-8 text file as ``(line_no, line)`` in file order, from 0.
+    """Read a UTF-8 text file (or folder of files) as ``(line_no, line)`` in file order, from 0.
 
-    Lines end at '\n' only, so a carriage return stays part of its line.
-
-    Each split is numbered on its own and a running total of split sizes is
-    added, so numbering is distributed (no single-task global window).
+    Lines end at '\\n' only, so a carriage return stays part of its line.
+    Numbering needs no shuffle of the lines: each file split is counted, a
+    running total over the small table of split counts gives every split's
+    first line number, and each line adds its position within the split
+    (the scan's row id, which is sequential inside a split).
     """
-    from tidemark.operators.ordinal import group_index
+    from tidemark.operators.ordinal import join_small
 
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("_file"),
@@ -23,8 +24,11 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
-    numbered = group_index(raw, [], ["_file", "_block", "_seq"], name="line_no")
-    return numbered.select("line_no", "line")
+    splits = raw.groupBy("_file", "_block").agg(F.min("_seq").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    numbered = join_small(raw, splits, ["_file", "_block"])
+    return numbered.select((F.col("_base") + F.col("_seq") - F.col("_first")).alias("line_no"), "line")
 
 
 def header_names(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> list[str]:
