@@ -80,6 +80,10 @@ def test_publish_tracking_snapshot_decodes_back(spark, odd_dir):
     store = read_table(spark, odd_dir, "tracking_store")
     assert log.count() == store.count()
     _assert_dense(log)
+    first = json.loads(bytes(log.first().value).decode("utf-8"))["payload"]
+    stored = {r.uuid: r.asDict() for r in store.collect()}
+    assert first["op"] == "r" and first["before"] is None
+    assert first["after"] == stored[first["after"]["uuid"]]
     decoded = decode_changes(log.withColumn("timestamp", F.current_timestamp()), TRACKING)
     got = sorted(tuple(r) for r in decoded.select(*TRACKING.serving_columns).collect())
     want = sorted(tuple(r) for r in store.select(*TRACKING.serving_columns).collect())

@@ -50,11 +50,11 @@ def parse_envelope(value: Column | str, spec: EntitySpec, after_columns: list[st
     return F.from_json(value_text(value), envelope_schema(spec, after_columns))
 
 
-def row_struct(spec: EntitySpec, micros_columns: tuple[str, ...] = ("updated_at",)) -> Column:
-    """The source row as a struct of all columns, timestamps as epoch microseconds."""
+def row_struct(spec: EntitySpec) -> Column:
+    """The source row as a struct of all columns, timestamp columns as epoch microseconds."""
     fields = []
     for name in spec.source_columns:
-        if name in micros_columns:
+        if name in spec.time_columns:
             fields.append(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)").alias(name))
         else:
             fields.append(F.col(name).alias(name))

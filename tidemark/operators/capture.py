@@ -51,7 +51,7 @@ def encode_changes(changes: DataFrame, spec: EntitySpec, ts_ms: Column | None =
     ts_ms = ts_ms if ts_ms is not None else F.unix_millis(F.current_timestamp())
     after_row = row_struct(spec)
     before_row = F.struct(*[
-        (F.col(c) if c == spec.key else F.lit(None).cast("long" if c == "updated_at" else "string")).alias(c)
+        (F.col(c) if c == spec.key else F.lit(None).cast("long" if c in spec.time_columns else "string")).alias(c)
         for c in spec.source_columns
     ])
     is_delete = F.col("op") == F.lit("d")

@@ -73,6 +73,8 @@ class EntitySpec:
     serving_columns: list[str]
     widths: dict[str, int]
     float_columns: list[str] = field(default_factory=list)
+    # Timestamp columns, carried in change events as epoch microseconds.
+    time_columns: list[str] = field(default_factory=list)
 
     @property
     def topic(self) -> str:
@@ -91,6 +93,7 @@ POSTINGS = EntitySpec(
     serving_columns=POSTING_SERVING_COLUMNS,
     widths=POSTING_WIDTHS,
     float_columns=POSTING_FLOAT_COLUMNS,
+    time_columns=["updated_at"],
 )
 
 TRACKING = EntitySpec(
