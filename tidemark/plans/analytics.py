@@ -12,7 +12,7 @@ from tidemark.functions.text import WHITESPACE_CHARS, strip_whitespace
 from tidemark.operators import postings, sessions, tracking
 from tidemark.operators.classify import predict_category
 from tidemark.operators.components import linked_groups
-from tidemark.session import prepare
+from tidemark.plans import job
 from tidemark.sinks.jdbc import append_jdbc, read_jdbc
 from tidemark.sources.tables import at_snapshot, read_table
 from tidemark.specs import POSTING_SERVING_COLUMNS, TRACKING_FIELDS
@@ -23,10 +23,12 @@ log = logging.getLogger("tidemark.analytics")
 MIN_DESCRIPTION_WORDS = 20
 
 
+@job
 def _served(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "served_jobs")
 
 
+@job
 def _tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tracking_store")
 
@@ -34,37 +36,44 @@ def _tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- postings dashboards ------------------------------------------------------------------
 
 
+@job
 def jobs_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served postings per minor category, largest first."""
     return postings.category_dashboard(_served(spark, tables_dir))
 
 
+@job
 def jobs_dashboard_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served postings per minor category, ignoring case and accents."""
     return postings.category_dashboard_folded(_served(spark, tables_dir))
 
 
+@job
 def jobs_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served postings per state and city."""
     return postings.count_by(_served(spark, tables_dir), ["state", "city_name"])
 
 
+@job
 def pay_stats_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pay statistics per minor category and pay type."""
     return postings.pay_stats(_served(spark, tables_dir))
 
 
+@job
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest minor categories."""
     return postings.top_categories(_served(spark, tables_dir), 10)
 
 
+@job
 def reconcile_served_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs where the serving table and the current source table disagree."""
     source = at_snapshot(read_table(spark, tables_dir, "posting_snapshots"))
     return postings.reconcile(_served(spark, tables_dir), source, POSTING_SERVING_COLUMNS)
 
 
+@job
 def duplicate_posting_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reposted jobs grouped through shared company and title, or description."""
     current = at_snapshot(read_table(spark, tables_dir, "posting_snapshots"))
@@ -75,6 +84,7 @@ def duplicate_posting_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linked_groups(current, "job_id", [[company, title], [long_description]])
 
 
+@job
 def predict_minor_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted minor category for unlabelled and held-out current postings."""
     current = at_snapshot(read_table(spark, tables_dir, "posting_snapshots"))
@@ -83,6 +93,7 @@ def predict_minor_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions
 
 
+@job
 def export_served_jobs_db(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "SEARCH_BY_JOBID",
                           user: str | None = None, password: str | None = None) -> DataFrame:
     """Append served postings to a database table over JDBC and read the table back.
@@ -99,72 +110,88 @@ def export_served_jobs_db(spark: SparkSession, tables_dir: str, url: str | None
 # -- tracking analytics --------------------------------------------------------------------
 
 
+@job
 def parse_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event time of every tracking row, unparseable text as NULL."""
     return tracking.event_times(_tracking(spark, tables_dir))
 
 
+@job
 def events_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.events_per_minute(_tracking(spark, tables_dir))
 
 
+@job
 def clicks_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.clicks_per_job(_tracking(spark, tables_dir))
 
 
+@job
 def clicks_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.clicks_per_category(_tracking(spark, tables_dir), _served(spark, tables_dir))
 
 
+@job
 def top_jobs_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.top_jobs_by_clicks(_tracking(spark, tables_dir), 20)
 
 
+@job
 def conversion_rate_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.conversion_rate_per_job(_tracking(spark, tables_dir))
 
 
+@job
 def campaign_spend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.campaign_spend_daily(_tracking(spark, tables_dir))
 
 
+@job
 def publisher_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.publisher_daily_stats(_tracking(spark, tables_dir))
 
 
+@job
 def utm_source_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.utm_source_breakdown(_tracking(spark, tables_dir))
 
 
+@job
 def distinct_users_per_job_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.distinct_users_per_job_approx(_tracking(spark, tables_dir))
 
 
+@job
 def daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.daily_active_users_approx(_tracking(spark, tables_dir))
 
 
+@job
 def bid_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.bid_quantiles_approx(_tracking(spark, tables_dir))
 
 
+@job
 def dedupe_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracking rows loaded twice removed, keeping the earliest load."""
     return tracking.dedupe_events(_tracking(spark, tables_dir), TRACKING_FIELDS)
 
 
+@job
 def tracking_orphan_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.orphan_jobs(_tracking(spark, tables_dir), read_table(spark, tables_dir, "posting_snapshots"))
 
 
+@job
 def jobs_without_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.jobs_without_tracking(_served(spark, tables_dir), _tracking(spark, tables_dir))
 
 
+@job
 def late_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.late_events(_tracking(spark, tables_dir))
 
 
+@job
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prepare(spark)
     return sessions.user_sessions(_tracking(spark, tables_dir))

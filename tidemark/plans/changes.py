@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import capture, changelog, decode, history
 from tidemark.operators.keyed import first_by
 from tidemark.operators.postings import category_dashboard
-from tidemark.session import new_run_dir, prepare
+from tidemark.plans import job
+from tidemark.session import new_run_dir
 from tidemark.sinks.log import number_records, publish
 from tidemark.sources.tables import at_snapshot, read_table
 from tidemark.specs import POSTINGS, SOURCE_SCHEMA, TOPIC_PREFIX, TRACKING, EntitySpec
@@ -19,14 +20,17 @@ from tidemark.specs import POSTINGS, SOURCE_SCHEMA, TOPIC_PREFIX, TRACKING, Enti
 AS_OF = dt.datetime(2026, 11, 10, 0, 0, 0)
 
 
+@job
 def _snapshots(spark: SparkSession, tables_dir: str, which: str) -> DataFrame:
     return at_snapshot(read_table(spark, tables_dir, "posting_snapshots"), which).select(*POSTINGS.source_columns)
 
 
+@job
 def _change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "change_log")
 
 
+@job
 def posting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capture.capture_changes(_snapshots(spark, tables_dir, "earliest"), _snapshots(spark, tables_dir, "latest"), POSTINGS)
 
@@ -39,21 +43,25 @@ def encoded_records(changes: DataFrame, spec: EntitySpec, keep: list[str] | None
 # -- capture and publish -------------------------------------------------------------------
 
 
+@job
 def snapshot_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row of the current postings source table as one 'r' event."""
     return capture.snapshot_events(_snapshots(spark, tables_dir, "latest"), POSTINGS)
 
 
+@job
 def capture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net inserts, updates and deletes between the two postings snapshots."""
     return posting_changes(spark, tables_dir)
 
 
+@job
 def encode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posting changes as message key and JSON change envelope."""
     return capture.encode_changes(posting_changes(spark, tables_dir), POSTINGS)
 
 
+@job
 def route_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot events of both source tables with their topic names."""
     postings = _snapshots(spark, tables_dir, "latest").select(F.col("job_id").alias("row_key"))
@@ -62,18 +70,18 @@ def route_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capture.route_topics({POSTINGS.table: postings, TRACKING.table: tracking}, include, TOPIC_PREFIX, SOURCE_SCHEMA)
 
 
+@job
 def publish_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encoded posting changes written to an offset-numbered log and read back."""
-    prepare(spark)
     records = encoded_records(posting_changes(spark, tables_dir), POSTINGS).select("topic", "key", "value")
     return publish(records, f"{new_run_dir(spark, 'publish_changes')}/log").select(
         "key", "value", "topic", "partition", "offset", "timestamp"
     )
 
 
+@job
 def publish_tracking_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tracking source row published as a snapshot event."""
-    prepare(spark)
     store = read_table(spark, tables_dir, "tracking_store")
     events = capture.snapshot_events(store.select(*TRACKING.source_columns), TRACKING)
     records = encoded_records(events, TRACKING).select("topic", "key", "value")
@@ -82,6 +90,7 @@ def publish_tracking_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+@job
 def posting_history_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot events of the old postings, then the net changes to the new ones."""
     old = capture.snapshot_events(_snapshots(spark, tables_dir, "earliest"), POSTINGS).withColumn("_phase", F.lit(0))
@@ -89,9 +98,9 @@ def posting_history_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded_records(old.unionByName(changes), POSTINGS, keep=["_phase"]).select("topic", "key", "value", "_phase")
 
 
+@job
 def publish_posting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The postings' change history as one log: snapshot events first, then changes."""
-    prepare(spark)
     records = posting_history_records(spark, tables_dir)
     return publish(records, f"{new_run_dir(spark, 'publish_posting_changes')}/log", order=["_phase", "key", F.xxhash64("value")]).select(
         "key", "value", "topic", "partition", "offset"
@@ -101,24 +110,27 @@ def publish_posting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- change-log maintenance -------------------------------------------------------------------
 
 
+@job
 def compact_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest record per key, tombstoned keys removed."""
     return changelog.compact(_change_log(spark, tables_dir))
 
 
+@job
 def change_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, redeliveries, tombstones, malformed values and ops per topic partition."""
     return changelog.profile(_change_log(spark, tables_dir))
 
 
+@job
 def change_log_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing offset ranges per topic partition."""
     return changelog.offset_gaps(_change_log(spark, tables_dir))
 
 
+@job
 def quarantine_bad_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that yield no row and are not deletes, with the reason; written as a table."""
-    prepare(spark)
     rejects = decode.quarantine_reasons(_change_log(spark, tables_dir), [POSTINGS, TRACKING])
     path = f"{new_run_dir(spark, 'quarantine')}/rejects"
     rejects.write.mode("errorifexists").parquet(path)
@@ -128,28 +140,33 @@ def quarantine_bad_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- decoding and derived state ------------------------------------------------------------------
 
 
+@job
 def decode_job_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posting change records as typed serving rows."""
     rows = decode.decode_changes(_change_log(spark, tables_dir), POSTINGS)
     return rows.select("partition", "offset", "op", *POSTINGS.serving_columns)
 
 
+@job
 def decode_tracking_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracking change records as rows of the ten serving columns, as text."""
     rows = decode.decode_changes(_change_log(spark, tables_dir), TRACKING)
     return rows.select("partition", "offset", "op", *TRACKING.serving_columns)
 
 
+@job
 def job_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every posting version with its validity interval."""
     return history.job_history(_change_log(spark, tables_dir))
 
 
+@job
 def jobs_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All postings as they stood at the as-of time."""
     return history.state_as_of(_change_log(spark, tables_dir), AS_OF)
 
 
+@job
 def change_events_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change events per posting by operation."""
     events = history.change_events(_change_log(spark, tables_dir), POSTINGS)
@@ -157,6 +174,7 @@ def change_events_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.groupBy("job_id").agg(F.count("*").alias("events"), *count_op)
 
 
+@job
 def upsert_jobs_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The serving table after a latest-wins merge of all change events."""
     served = read_table(spark, tables_dir, "served_jobs")
@@ -170,6 +188,7 @@ def served_from_log(log: DataFrame, spec: EntitySpec = POSTINGS) -> DataFrame:
     return first_by(decode.accepted_rows(decoded, spec), [spec.key], ["offset", "partition"], spec.serving_columns[1:])
 
 
+@job
 def dashboard_from_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The minor-category dashboard computed from posting change events, from an empty serving table."""
     return category_dashboard(served_from_log(_change_log(spark, tables_dir)))

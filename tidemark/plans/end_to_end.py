@@ -9,16 +9,17 @@ from tidemark.operators import capture
 from tidemark.plans.changes import encoded_records
 from tidemark.plans.ingest import load_postings, load_tracking, postings_table, tracking_table
 from tidemark.plans.serving import serve_stream, serving_table
-from tidemark.session import new_run_dir, prepare
+from tidemark.plans import job
+from tidemark.session import new_run_dir
 from tidemark.sinks.files import OffsetStore
 from tidemark.sinks.log import publish
 from tidemark.sources.tables import read_table
 from tidemark.specs import POSTINGS, TRACKING, TRACKING_FILE
 
 
+@job
 def jobs_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export into the source table, snapshot capture into a log, then first-wins serving."""
-    prepare(spark)
     run = new_run_dir(spark, "jobs_end_to_end")
     offsets = OffsetStore(spark, f"{run}/offsets", initial=read_table(spark, tables_dir, "load_offsets"))
     source = postings_table(spark, tables_dir, run)
@@ -30,9 +31,9 @@ def jobs_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.rows()
 
 
+@job
 def tracking_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair and load the tracking export, capture the source table into a log, then serve it."""
-    prepare(spark)
     run = new_run_dir(spark, "tracking_end_to_end")
     offsets = OffsetStore(spark, f"{run}/offsets", initial=read_table(spark, tables_dir, "load_offsets"))
     source = tracking_table(spark, tables_dir, run)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.clean import drop_index_columns
 from tidemark.plans.ingest import repaired_lines
-from tidemark.session import new_run_dir, prepare
+from tidemark.plans import job
+from tidemark.session import new_run_dir
 from tidemark.sinks.files import write_lines
 from tidemark.sources.changes import stream_change_log
 from tidemark.sources.lines import scan_csv as read_csv
@@ -21,25 +22,25 @@ from tidemark.streaming.serving import run_to_end
 NULL_MARK = "\u0000"
 
 
+@job
 def scan_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw tracking export as a text file, read back as numbered lines in file order."""
-    prepare(spark)
     path = f"{new_run_dir(spark, 'scan_text')}/tracking.csv"
     write_lines(read_table(spark, tables_dir, "tracking_lines"), path, single_file=False)
     return read_text(spark, path)
 
 
+@job
 def sink_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repaired tracking lines written as one text file, read back with their line numbers."""
-    prepare(spark)
     path = f"{new_run_dir(spark, 'sink_text')}/tracking_clean.csv"
     write_lines(repaired_lines(read_table(spark, tables_dir, "tracking_lines")), path)
     return read_text(spark, path)
 
 
+@job
 def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The postings export written as standard quoted CSV with a header and read back as text columns."""
-    prepare(spark)
     path = f"{new_run_dir(spark, 'scan_csv')}/search.csv"
     export = read_table(spark, tables_dir, "posting_export")
     (
@@ -52,9 +53,9 @@ def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.select(F.col("row_no").cast("bigint").alias("row_no"), *POSTING_FILE_COLUMNS)
 
 
+@job
 def scan_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change log read as a stream from its earliest record, as delivered to a sink."""
-    prepare(spark)
     run = new_run_dir(spark, "scan_change_stream")
     out = f"{run}/records"
 

@@ -16,7 +16,8 @@ from tidemark.functions.numbers import lenient_float
 from tidemark.functions.text import missing_to_null as missing_value
 from tidemark.operators import checks, clean
 from tidemark.operators.keyed import insert_if_absent as first_wins_insert
-from tidemark.session import new_run_dir, prepare
+from tidemark.plans import job
+from tidemark.session import new_run_dir
 from tidemark.sinks.files import AppendTable, OffsetStore, write_lines
 from tidemark.sources.lines import header_names, parse_pipe_lines
 from tidemark.sources.tables import at_snapshot, read_table
@@ -142,11 +143,13 @@ def load_tracking(spark: SparkSession, lines: DataFrame, table: AppendTable, off
     return table.load_rows(load_id)
 
 
+@job
 def postings_table(spark: SparkSession, tables_dir: str, run: str) -> AppendTable:
     source = at_snapshot(read_table(spark, tables_dir, "posting_snapshots")).select(*POSTING_SOURCE_COLUMNS)
     return AppendTable(spark, f"{run}/search_by_jobid", POSTING_SOURCE_COLUMNS, base=source)
 
 
+@job
 def tracking_table(spark: SparkSession, tables_dir: str, run: str) -> AppendTable:
     base = read_table(spark, tables_dir, "tracking_store").select(*TRACKING_SOURCE_COLUMNS)
     return AppendTable(spark, f"{run}/tracking_events", TRACKING_SOURCE_COLUMNS, base=base)
@@ -155,16 +158,19 @@ def tracking_table(spark: SparkSession, tables_dir: str, run: str) -> AppendTabl
 # -- queries ---------------------------------------------------------------------------
 
 
+@job
 def scan_pipe_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repaired tracking export read as pipe-separated text (quotes ordinary)."""
     return parsed_tracking(read_table(spark, tables_dir, "tracking_lines"))
 
 
+@job
 def clean_tracking_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed tracking fields with outer quotes, whitespace and blanks cleaned, 29 columns."""
     return cleaned_tracking(read_table(spark, tables_dir, "tracking_lines"))
 
 
+@job
 def tracking_field_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repaired tracking lines whose field count differs from the header's."""
     repaired = repaired_lines(read_table(spark, tables_dir, "tracking_lines"))
@@ -176,25 +182,28 @@ def tracking_field_count_check(spark: SparkSession, tables_dir: str) -> DataFram
     return flagged.select("line_no", "fields", F.lit(header).cast("int").alias("header_fields"), status.alias("status"))
 
 
+@job
 def repair_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair the raw tracking export line by line and write it as one text file."""
-    prepare(spark)
     repaired = repaired_lines(read_table(spark, tables_dir, "tracking_lines"))
     write_lines(repaired, f"{new_run_dir(spark, 'repair_csv')}/{TRACKING_FILE}")
     return repaired
 
 
+@job
 def drop_index_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The postings export without stale index columns."""
     return clean.drop_index_columns(read_table(spark, tables_dir, "posting_export"))
 
 
+@job
 def missing_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The postings export with missing-value tokens as NULL, other text untouched."""
     export = read_table(spark, tables_dir, "posting_export")
     return export.select("row_no", *[missing_value(F.col(c)).alias(c) for c in POSTING_FILE_COLUMNS])
 
 
+@job
 def resume_from_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export rows not yet loaded, per file, from the saved offsets."""
     return pending_positions(
@@ -203,6 +212,7 @@ def resume_from_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def pending_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data rows and rows still waiting to load, per export file."""
     offsets = read_table(spark, tables_dir, "load_offsets")
@@ -223,15 +233,16 @@ def pending_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.join(nexts, "file_name")
 
 
+@job
 def split_rejects_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every export row marked accepted or rejected ('null_job_id'); the rejects are written as a table."""
-    prepare(spark)
     export = read_table(spark, tables_dir, "posting_export").select("row_no", missing_value(F.col("job_id")).alias("job_id"))
     split = clean.split_rejects(export, [("null_job_id", F.col("job_id").isNull())]).select("row_no", "job_id", "accepted", "reason")
     split.where(~F.col("accepted")).write.mode("errorifexists").parquet(f"{new_run_dir(spark, 'split_rejects_jobs')}/rejects")
     return split
 
 
+@job
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per new job id of the export, the earliest row to insert (stored rows win)."""
     export = read_table(spark, tables_dir, "posting_export").select("row_no", missing_value(F.col("job_id")).alias("job_id"))
@@ -239,23 +250,24 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_wins_insert(export, stored, "job_id", ["row_no"], ["row_no"])
 
 
+@job
 def surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stable UUID-shaped key per tracking data line, from file name and position."""
     lines = read_table(spark, tables_dir, "tracking_lines").where(F.col("line_no") >= 1)
     return lines.select("line_no", line_key(F.lit(TRACKING_FILE), F.col("line_no") - 1).alias("uuid"))
 
 
+@job
 def ingest_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load new export rows into the postings source table; the inserted rows."""
-    prepare(spark)
     run = new_run_dir(spark, "ingest_jobs")
     offsets = OffsetStore(spark, f"{run}/offsets", initial=read_table(spark, tables_dir, "load_offsets"))
     return load_postings(spark, read_table(spark, tables_dir, "posting_export"), postings_table(spark, tables_dir, run), offsets, f"{run}/rejects")
 
 
+@job
 def ingest_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair, parse and load the tracking export from the saved offset; the appended rows."""
-    prepare(spark)
     run = new_run_dir(spark, "ingest_tracking")
     offsets = OffsetStore(spark, f"{run}/offsets", initial=read_table(spark, tables_dir, "load_offsets"))
     table = tracking_table(spark, tables_dir, run)
@@ -266,12 +278,12 @@ class _StopLoad(RuntimeError):
     pass
 
 
+@job
 def ingest_tracking_resume(spark: SparkSession, tables_dir: str, chunks: int = 3) -> DataFrame:
     """Load the tracking export in bounded runs, one of which stops between its
     append and its offset update; the rerun resumes from the recorded offset.
     The rows appended over all runs equal one uninterrupted load.
     """
-    prepare(spark)
     run = new_run_dir(spark, "ingest_tracking_resume")
     lines = read_table(spark, tables_dir, "tracking_lines")
     offsets = OffsetStore(spark, f"{run}/offsets", initial=read_table(spark, tables_dir, "load_offsets"))
@@ -293,6 +305,7 @@ def ingest_tracking_resume(spark: SparkSession, tables_dir: str, chunks: int = 3
     return appended.select(*TRACKING_FIELDS) if appended is not None else spark.createDataFrame([], ", ".join(f"{c} string" for c in TRACKING_FIELDS))
 
 
+@job
 def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` export rows by row_no, all columns untruncated."""
     return read_table(spark, tables_dir, "posting_export").orderBy("row_no").limit(n)
@@ -304,18 +317,21 @@ def show_preview(df: DataFrame, n: int = 5) -> None:
     df.show(n, truncate=False)
 
 
+@job
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL or repeated job ids of the export (after missing-value cleaning)."""
     export = read_table(spark, tables_dir, "posting_export").select(missing_value(F.col("job_id")).alias("job_id"))
     return checks.check_primary_key(export, "job_id")
 
 
+@job
 def check_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source postings values longer than the serving widths."""
     snapshots = read_table(spark, tables_dir, "posting_snapshots")
     return checks.width_violations(snapshots, POSTING_WIDTHS, ["job_id", "snapshot_at"])
 
 
+@job
 def lenient_pay_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pay text of every source posting as 32-bit floats, bad text as NULL."""
     snapshots = read_table(spark, tables_dir, "posting_snapshots")

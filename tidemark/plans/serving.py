@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import parse_event_time
 from tidemark.operators.decode import parsed_changes
 from tidemark.operators.tracking import event_type
-from tidemark.session import new_run_dir, prepare
+from tidemark.plans import job
+from tidemark.session import new_run_dir
 from tidemark.sinks.log import land_segments
 from tidemark.sources.changes import read_change_log, stream_change_log
 from tidemark.sources.tables import read_table
@@ -43,38 +44,40 @@ def serve_stream(spark: SparkSession, log_path: str, table: ServingTable, checkp
     run_to_end(stream, writer, checkpoint)
 
 
+@job
 def serving_table(spark: SparkSession, tables_dir: str, run: str, spec: EntitySpec, with_base: bool) -> ServingTable:
     base = read_table(spark, tables_dir, "served_jobs") if with_base else None
     return ServingTable(spark, f"{run}/{spec.table}", spec, base=base)
 
 
+@job
 def serve_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream posting change events into the serving table (first accepted version wins)."""
-    prepare(spark)
     run = new_run_dir(spark, "serve_jobs")
     table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
     serve_stream(spark, _log_path(tables_dir), table, f"{run}/checkpoint", count_column="minor_category")
     return table.rows()
 
 
+@job
 def serve_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream tracking change events into an empty tracking serving table."""
-    prepare(spark)
     run = new_run_dir(spark, "serve_tracking")
     table = serving_table(spark, tables_dir, run, TRACKING, with_base=False)
     serve_stream(spark, _log_path(tables_dir), table, f"{run}/checkpoint")
     return table.rows()
 
 
+@job
 def _landed(spark: SparkSession, tables_dir: str, run: str) -> str:
     path = f"{run}/log"
     land_segments(read_change_log(spark, _log_path(tables_dir)), path)
     return path
 
 
+@job
 def serve_jobs_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop the posting stream after a written but uncommitted batch, then restart from its checkpoint."""
-    prepare(spark)
     run = new_run_dir(spark, "serve_jobs_restart")
     log_path = _landed(spark, tables_dir, run)
     table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
@@ -88,9 +91,9 @@ def serve_jobs_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.rows()
 
 
+@job
 def serve_tracking_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve the tracking log, then replay it with a fresh checkpoint into the same table."""
-    prepare(spark)
     run = new_run_dir(spark, "serve_tracking_replay")
     table = serving_table(spark, tables_dir, run, TRACKING, with_base=False)
     serve_stream(spark, _log_path(tables_dir), table, f"{run}/checkpoint-1")
@@ -98,18 +101,18 @@ def serve_tracking_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.rows()
 
 
+@job
 def serve_jobs_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the posting stream refused for exceeding serving widths."""
-    prepare(spark)
     run = new_run_dir(spark, "serve_jobs_rejects")
     table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
     serve_stream(spark, _log_path(tables_dir), table, f"{run}/checkpoint")
     return table.rejects().where(F.col("job_id").isNotNull()).select("partition", "offset", "job_id", "reason")
 
 
+@job
 def serve_jobs_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the posting serving job over the whole change log."""
-    prepare(spark)
     run = new_run_dir(spark, "serve_jobs_batch")
     table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
     log = read_change_log(spark, _log_path(tables_dir))
@@ -117,9 +120,9 @@ def serve_jobs_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.rows()
 
 
+@job
 def stream_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows seen, written and rejected per non-empty batch of both serving streams."""
-    prepare(spark)
     run = new_run_dir(spark, "stream_batch_metrics")
     log_path = _landed(spark, tables_dir, run)
     out = None
@@ -131,18 +134,18 @@ def stream_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+@job
 def jobs_dashboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minor-category counts kept up to date as the posting stream writes each batch."""
-    prepare(spark)
     run = new_run_dir(spark, "jobs_dashboard_stream")
     table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
     serve_stream(spark, _log_path(tables_dir), table, f"{run}/checkpoint", count_column="minor_category")
     return table.category_counts("minor_category")
 
 
+@job
 def upsert_jobs_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming latest-wins merge of posting changes into the serving table."""
-    prepare(spark)
     run = new_run_dir(spark, "upsert_jobs_latest_stream")
     log_path = _landed(spark, tables_dir, run)
     table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
@@ -150,6 +153,7 @@ def upsert_jobs_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return table.latest_rows()
 
 
+@job
 def events_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracking events per minute of event time, streamed with a watermark.
 
@@ -159,7 +163,6 @@ def events_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     (the latest event time seen minus ``LATE_DATA_THRESHOLD``) passes a
     minute, its state is dropped and rows arriving later for it are ignored.
     """
-    prepare(spark)
     run = new_run_dir(spark, "events_per_minute_stream")
     stream = stream_change_log(spark, _landed(spark, tables_dir, run), SEGMENT_FILES_PER_TRIGGER)
     parsed = parsed_changes(stream, TRACKING).where(F.col("after").isNotNull() & F.col("after.uuid").isNotNull())
