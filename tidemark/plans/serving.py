@@ -36,10 +36,15 @@ def _log_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/change_log.parquet"
 
 
-def serve_stream(spark: SparkSession, log_path: str, table: ServingTable, checkpoint: str, mode: str = "first_wins",
+def serve_stream(spark: SparkSession, log: str | DataFrame, table: ServingTable, checkpoint: str, mode: str = "first_wins",
                  count_column: str | None = None, stop_after_batch: int | None = None, files_per_trigger: int | None = None) -> None:
-    """Read a change log as a stream from its earliest record and serve it into ``table``."""
-    stream = stream_change_log(spark, log_path, files_per_trigger)
+    """Serve a change stream into ``table`` until everything available now is read.
+
+    ``log`` is a change-log folder or file, read as a file stream from its
+    earliest record, or a streaming DataFrame with the broker's record
+    columns (for example ``tidemark.sources.changes.stream_kafka``).
+    """
+    stream = log if isinstance(log, DataFrame) else stream_change_log(spark, log, files_per_trigger)
     writer = batch_writer(table, checkpoint, mode=mode, count_column=count_column, stop_after_batch=stop_after_batch)
     run_to_end(stream, writer, checkpoint)
 
