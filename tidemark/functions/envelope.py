@@ -16,6 +16,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidemark.specs import SOURCE_SCHEMA, EntitySpec
 
 
+# Field of a parsed envelope that holds the text of a value that did not parse cleanly.
+CORRUPT_COLUMN = "_corrupt"
+
+
 def value_text(value: Column | str) -> Column:
     """Message bytes as UTF-8 text, invalid bytes replaced by U+FFFD."""
     value = F.col(value) if isinstance(value, str) else value
@@ -38,16 +42,18 @@ def envelope_schema(spec: EntitySpec, after_columns: list[str] | None = None) ->
         StructField("before", before),
         StructField("after", after),
     ])
-    return StructType([StructField("payload", payload)])
+    return StructType([StructField("payload", payload), StructField(CORRUPT_COLUMN, StringType())])
 
 
 def parse_envelope(value: Column | str, spec: EntitySpec, after_columns: list[str] | None = None) -> Column:
     """Parse a message value into ``payload`` with op, ts_ms, before key and after columns.
 
     Member names match case-sensitively. A payload or after member that is not
-    an object comes back as NULL while the rest of the record is kept.
+    an object comes back as NULL while the rest of the record is kept. When
+    any part fails to parse, ``_corrupt`` holds the value's text, so the rare
+    failed records can be examined further without keeping every text.
     """
-    return F.from_json(value_text(value), envelope_schema(spec, after_columns))
+    return F.from_json(value_text(value), envelope_schema(spec, after_columns), {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
 
 
 def row_struct(spec: EntitySpec) -> Column:

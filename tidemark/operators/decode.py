@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.envelope import is_json_object, parse_envelope, value_text
+from tidemark.functions.envelope import CORRUPT_COLUMN, is_json_object, parse_envelope
 from tidemark.functions.numbers import lenient_float
 from tidemark.operators.checks import too_wide_columns
 from tidemark.specs import EntitySpec
@@ -28,18 +28,20 @@ def parsed_changes(log: DataFrame, spec: EntitySpec, extra: list[str] | None = N
     """
     extra = extra or []
     records = log.where(F.col("topic") == F.lit(spec.topic))
-    text = value_text("value")
     # The parse sits in a one-element explode: filters on its fields cannot be
     # pushed below a generator, so the plan parses each value exactly once
     # instead of once per filtered or projected field.
-    parsed_value = F.struct(parse_envelope("value", spec).alias("env"), text.alias("text"))
-    parsed = records.select("partition", "offset", "timestamp", "value", *extra, F.explode(F.array(parsed_value)).alias("_p"))
-    payload = F.col("_p.env.payload")
+    parsed = records.select(
+        "partition", "offset", "timestamp", *extra, F.col("value").isNull().alias("_tombstone"),
+        F.explode(F.array(parse_envelope("value", spec))).alias("_env"),
+    )
+    payload = F.col("_env.payload")
+    failed_text = F.col(f"_env.{CORRUPT_COLUMN}")
     after = payload.getField("after")
     op = payload.getField("op")
     reason = (
-        F.when(F.col("value").isNull(), F.lit("tombstone"))
-        .when(payload.isNull(), F.when(is_json_object(F.col("_p.text")), F.lit("no_payload")).otherwise(F.lit("malformed")))
+        F.when(F.col("_tombstone"), F.lit("tombstone"))
+        .when(payload.isNull(), F.when(failed_text.isNull() | is_json_object(failed_text), F.lit("no_payload")).otherwise(F.lit("malformed")))
         .when(after.isNull(), F.when(F.coalesce(op == F.lit("d"), F.lit(False)), F.lit(None)).otherwise(F.lit("no_after")))
         .when(after.getField(spec.key).isNull(), F.lit("null_key"))
     )
