@@ -51,3 +51,16 @@ def test_scan_text_numbers_across_many_splits(spark, tmp_path):
         assert numbered.count() == 20000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_scan_pipe_file_reads_repaired_file(spark, odd_dir, tmp_path):
+    from tidemark.sinks.files import write_lines
+    from tidemark.sources.lines import scan_pipe_file
+
+    path = str(tmp_path / "tracking_clean.csv")
+    write_lines(ingest.repair_csv(spark, odd_dir), path)
+    from_file = scan_pipe_file(spark, path)
+    parsed = ingest.scan_pipe_csv(spark, odd_dir)
+    names = [c for c in parsed.columns if c != "line_no"]
+    assert from_file.columns == names
+    assert _rows(from_file) == _rows(parsed.select(*names))

@@ -11,11 +11,6 @@ from tidemark.operators.checks import too_wide_columns
 from tidemark.specs import EntitySpec
 
 
-def unique_records(log: DataFrame) -> DataFrame:
-    """One copy per (topic, partition, offset); redelivered copies are identical."""
-    return log.dropDuplicates(["topic", "partition", "offset"])
-
-
 def parsed_changes(log: DataFrame, spec: EntitySpec, extra: list[str] | None = None) -> DataFrame:
     """Records of the entity's topic with the envelope parsed once, and a reject reason.
 

@@ -69,6 +69,16 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_pipe_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a pipe-separated file with a header; quotes are ordinary characters."""
-    df = spark.read.option("header", True).option("sep", "|").option("quote", "\u0000").option("escape", "\u0000").csv(path)
-    return df.toDF(*[name.rstrip(";") for name in df.columns])
+    """Read a repaired pipe-separated file with a header; quotes are ordinary characters.
+
+    Every column is text; header names lose their trailing ';', short rows
+    are padded with NULL and long rows cut to the header's width.
+    """
+    from tidemark.operators.clean import normalize_header
+
+    df = (
+        spark.read.option("header", True).option("sep", "|").option("quote", "\u0000").option("escape", "\u0000")
+        .option("inferSchema", False).option("mode", "PERMISSIVE").option("lineSep", "\n")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
+    return normalize_header(df)
