@@ -98,3 +98,15 @@ def test_offset_gaps_across_blocks(spark):
     log = spark.createDataFrame([("t", 0, o) for o in present] + [("t", 0, 5)], "topic string, `partition` int, `offset` long")
     got = sorted(tuple(r) for r in offset_gaps(log, block=8).collect())
     assert got == [("t", 0, 3, 4, 2), ("t", 0, 7, 19, 13), ("t", 0, 23, 39, 17)]
+
+
+def test_linked_groups_follow_long_chains(spark):
+    from tidemark.operators.components import linked_groups
+
+    # Rows made up for the test: row i shares a key with row i+1 alternately through
+    # column a and column b, so the whole chain is one group reachable only transitively.
+    n = 64
+    rows = [(f"r{i:03d}", f"a{i // 2}", f"b{(i + 1) // 2}") for i in range(n)] + [("solo", "x", "y")]
+    df = spark.createDataFrame(rows, "id string, a string, b string")
+    got = sorted(tuple(r) for r in linked_groups(df, "id", [[F.col("a")], [F.col("b")]]).collect())
+    assert got == sorted((f"r{i:03d}", "r000", n) for i in range(n))
