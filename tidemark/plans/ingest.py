@@ -125,7 +125,8 @@ def load_tracking(spark: SparkSession, lines: DataFrame, table: AppendTable, off
     load_id = f"{TRACKING_FILE}@{n}"
     repaired = repaired_lines(lines)
     if repaired_path:
-        write_lines(repaired, repaired_path)
+        # Ordered part files, written in parallel: the load does not need one file.
+        write_lines(repaired, repaired_path, single_file=False)
     names = header_names(repaired)
     position = F.col("line_no") - 1
     pending = repaired.where((F.col("line_no") >= 1) & (position >= F.lit(n)))
