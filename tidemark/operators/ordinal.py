@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import work_root
+from tidemark.session import new_run_dir
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -29,6 +29,17 @@ def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inne
     return big.join(small, on, how)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh Parquet folder under the shared work folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but stores columnar,
+    splittable files, which later scans can prune and push filters into.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def group_index(
     df: DataFrame,
     group_cols: list[str],
@@ -39,15 +50,15 @@ def group_index(
     """Add ``name``: the 0-based position of each row within its group, in order.
 
     ``order_cols`` should make the order total; ties are broken arbitrarily but
-    once, because the numbered rows are checkpointed before the slice counts
+    once, because the numbered rows are written out before the slice counts
     are taken, so a recomputed task cannot renumber them.
     """
-    spark = df.sparkSession
-    work_root(spark)
     sort_cols = [*group_cols, *order_cols]
     ranged = df.repartitionByRange(num_partitions, *sort_cols) if num_partitions else df.repartitionByRange(*sort_cols)
     stamped = ranged.sortWithinPartitions(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
-    stamped = stamped.checkpoint(eager=True)
+    # Materialise the numbered rows as Parquet in the shared work folder: a
+    # recomputed task could otherwise number its rows differently.
+    stamped = materialize(stamped, "ordinal")
     stamped = stamped.withColumn("_slice", F.shiftrightunsigned("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))
     )
