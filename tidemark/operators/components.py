@@ -36,7 +36,8 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     work_root(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = both.checkpoint(eager=True)
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
+    smallest_neighbour = both.groupBy("src").agg(F.min("dst").alias("_m"))
+    labels = smallest_neighbour.select(F.col("src").alias("node"), F.least("_m", "src").alias("label"))
     labels = labels.checkpoint(eager=True)
     for round_no in range(max_rounds):
         # Smallest label among each node's neighbours (and its own).

@@ -10,12 +10,12 @@ from tidemark.plans.ingest import repaired_lines
 from tidemark.plans import job
 from tidemark.session import new_run_dir
 from tidemark.sinks.files import write_lines
-from tidemark.sources.changes import stream_change_log
+from tidemark.sources.changes import CHANGE_LOG_SCHEMA, stream_change_log
 from tidemark.sources.lines import scan_csv as read_csv
 from tidemark.sources.lines import scan_text as read_text
 from tidemark.sources.tables import read_table
 from tidemark.specs import POSTING_FILE_COLUMNS
-from tidemark.streaming.serving import run_to_end
+from tidemark.streaming.serving import read_batch_partitions, run_to_end, write_batch_partition, writer_id
 
 
 # Written for NULL so that NULL and the empty string stay apart in the file.
@@ -58,9 +58,12 @@ def scan_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change log read as a stream from its earliest record, as delivered to a sink."""
     run = new_run_dir(spark, "scan_change_stream")
     out = f"{run}/records"
+    checkpoint = f"{run}/checkpoint"
+    writer = writer_id(checkpoint)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out)
+        # Each batch replaces only its own partition, so a retried batch is not stored twice.
+        write_batch_partition(batch, out, writer, batch_id)
 
-    run_to_end(stream_change_log(spark, f"{tables_dir.rstrip('/')}/change_log.parquet"), keep, f"{run}/checkpoint")
-    return spark.read.parquet(out).drop("batch_id")
+    run_to_end(stream_change_log(spark, f"{tables_dir.rstrip('/')}/change_log.parquet"), keep, checkpoint)
+    return read_batch_partitions(spark, out, CHANGE_LOG_SCHEMA).drop("_writer", "_batch")
