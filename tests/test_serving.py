@@ -41,9 +41,16 @@ def test_batch_equals_stream(spark, small_dir):
     assert _rows(serving.serve_jobs_batch(spark, small_dir), COLUMNS) == _rows(serving.serve_jobs(spark, small_dir), COLUMNS)
 
 
-def test_restart_equals_uninterrupted(spark, odd_dir):
-    restarted = serving.serve_jobs_restart(spark, odd_dir)
-    assert _rows(restarted, COLUMNS) == _expected_serving(spark, odd_dir)
+def test_restart_equals_uninterrupted(spark, small_dir):
+    import uuid
+
+    from tidemark.session import work_root
+
+    table, interrupted = serving.run_with_restart(spark, small_dir, f"{work_root(spark)}/restart-{uuid.uuid4().hex[:8]}")
+    assert interrupted
+    assert table.metrics().count() > 2
+    assert _rows(table.rows(), COLUMNS) == _expected_serving(spark, small_dir)
+    assert _rows(serving.serve_jobs_restart(spark, small_dir), COLUMNS) == _expected_serving(spark, small_dir)
 
 
 def test_tracking_replay_changes_nothing(spark, small_dir):

@@ -25,10 +25,10 @@ from tidemark.streaming.serving import (
     writer_id,
 )
 
-# Streams over a landed log read one segment file per micro-batch, or about
-# one segment (a file per log partition) when batch count matters less.
-FILES_PER_TRIGGER = 1
-SEGMENT_FILES_PER_TRIGGER = 8
+# Streams over a landed log read at most this many segment files per
+# micro-batch (a segment has one file per log partition). Files are taken
+# oldest first, so every log partition is still delivered in offset order.
+FILES_PER_TRIGGER = 8
 LATE_DATA_THRESHOLD = "10 minutes"
 
 
@@ -80,19 +80,30 @@ def _landed(spark: SparkSession, tables_dir: str, run: str) -> str:
     return path
 
 
-@job
-def serve_jobs_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop the posting stream after a written but uncommitted batch, then restart from its checkpoint."""
-    run = new_run_dir(spark, "serve_jobs_restart")
+def run_with_restart(spark: SparkSession, tables_dir: str, run: str) -> tuple[ServingTable, bool]:
+    """Serve the landed posting log, stop right after batch 1 is written (before
+    it commits), then start again from the same checkpoint until the end.
+
+    Returns the table and whether the first run was in fact interrupted.
+    """
     log_path = _landed(spark, tables_dir, run)
     table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
     checkpoint = f"{run}/checkpoint"
+    interrupted = False
     try:
         serve_stream(spark, log_path, table, checkpoint, stop_after_batch=1, files_per_trigger=FILES_PER_TRIGGER)
     except Exception as err:
         if InterruptedRun.__name__ not in str(err):
             raise
+        interrupted = True
     serve_stream(spark, log_path, table, checkpoint, files_per_trigger=FILES_PER_TRIGGER)
+    return table, interrupted
+
+
+@job
+def serve_jobs_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop the posting stream after a written but uncommitted batch, then restart from its checkpoint."""
+    table, _ = run_with_restart(spark, tables_dir, new_run_dir(spark, "serve_jobs_restart"))
     return table.rows()
 
 
@@ -169,7 +180,7 @@ def events_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     minute, its state is dropped and rows arriving later for it are ignored.
     """
     run = new_run_dir(spark, "events_per_minute_stream")
-    stream = stream_change_log(spark, _landed(spark, tables_dir, run), SEGMENT_FILES_PER_TRIGGER)
+    stream = stream_change_log(spark, _landed(spark, tables_dir, run), FILES_PER_TRIGGER)
     parsed = parsed_changes(stream, TRACKING).where(F.col("after").isNotNull() & F.col("after.uuid").isNotNull())
     timed = parsed.select(
         "partition", "offset",

@@ -54,9 +54,9 @@ def land_segments(log: DataFrame, path: str, segments: int = 4) -> int:
     """Store an existing log as time-ordered segment files, as a broker keeps it.
 
     Segment ``s`` holds each partition's offsets in the s-th slice of its
-    offset range and is written after segment ``s-1``, so a file stream
-    reading one file per trigger delivers every partition in offset order.
-    Returns the number of files written.
+    offset range, in folders per topic and partition, and is written after
+    segment ``s-1``; a file stream takes files oldest first, so it delivers
+    every partition in offset order. Returns the number of files written.
     """
     bounds = log.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
     sized = log.join(F.broadcast(bounds), ["topic", "partition"])
@@ -65,5 +65,5 @@ def land_segments(log: DataFrame, path: str, segments: int = 4) -> int:
     spark = log.sparkSession
     for s in range(segments):
         seg = sized.where(F.col("_segment") == s).drop("_lo", "_hi", "_segment")
-        seg.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset").write.mode("append").parquet(path)
+        seg.sortWithinPartitions("topic", "partition", "offset").write.mode("append").partitionBy("topic", "partition").parquet(path)
     return len(spark.read.parquet(path).inputFiles())
