@@ -124,3 +124,14 @@ def test_batch_serving_twice_adds_nothing(spark, small_dir):
     once = _rows(table.rows(), [*COLUMNS, "updated_at"])
     table.write_first_wins(log, writer="second", batch=0)
     assert _rows(table.rows(), [*COLUMNS, "updated_at"]) == once
+
+
+def test_in_memory_merge_equals_stored_merge(spark, odd_dir):
+    import datetime as dt
+
+    from tidemark.operators.history import merge_latest
+    from tidemark.sources.changes import read_change_log
+
+    served = read_table(spark, odd_dir, "served_jobs")
+    merged = merge_latest(served, read_change_log(spark, f"{odd_dir}/change_log.parquet"), dt.datetime(2027, 1, 1))
+    assert _rows(merged, COLUMNS) == _rows(changes.upsert_jobs_latest(spark, odd_dir), COLUMNS)

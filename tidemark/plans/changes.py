@@ -15,6 +15,7 @@ from tidemark.session import new_run_dir
 from tidemark.sinks.log import publish
 from tidemark.sources.tables import at_snapshot, read_table
 from tidemark.specs import POSTINGS, SOURCE_SCHEMA, TOPIC_PREFIX, TRACKING, EntitySpec
+from tidemark.streaming.serving import ServingTable
 
 # The as-of time of the posting state query.
 AS_OF = dt.datetime(2026, 11, 10, 0, 0, 0)
@@ -176,10 +177,16 @@ def change_events_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def upsert_jobs_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The serving table after a latest-wins merge of all change events."""
-    served = read_table(spark, tables_dir, "served_jobs")
-    write_time = spark.sql("SELECT current_timestamp() AS t").first()["t"]
-    return history.merge_latest(served, _change_log(spark, tables_dir), write_time)
+    """The serving table after a latest-wins merge of all change events, updates and deletes applied.
+
+    The merge is stored in the serving table's merge-on-read form (the
+    per-key last events of this run beside the base table), so running it
+    again, or streaming the same log, resolves to the same rows.
+    """
+    table = ServingTable(spark, f"{new_run_dir(spark, 'upsert_jobs_latest')}/{POSTINGS.table}", POSTINGS,
+                         base=read_table(spark, tables_dir, "served_jobs"))
+    table.write_latest_events(_change_log(spark, tables_dir), writer="batch", batch=0)
+    return table.latest_rows()
 
 
 def served_from_log(log: DataFrame, spec: EntitySpec = POSTINGS) -> DataFrame:
