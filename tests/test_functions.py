@@ -118,3 +118,10 @@ def test_create_tables_types(spark):
     serving = spark.table("tidemark_test.serving_search_by_jobid")
     assert dict(serving.dtypes)["pay_from"] == "float"
     assert spark.table("tidemark_test.source_tracking_events").columns[0] == "uuid"
+
+
+def test_random_key_layout(spark):
+    from tidemark.functions import random_key
+
+    keys = [r.k for r in spark.range(200).select(random_key().alias("k")).collect()]
+    assert len(set(keys)) == 200 and all(len(k) == 36 for k in keys)

@@ -4,7 +4,7 @@ All are built from JVM-side expressions, so they stay inside whole-stage
 code generation and serve batch and streaming plans alike.
 """
 
-from tidemark.functions.keys import surrogate_key
+from tidemark.functions.keys import random_key, surrogate_key
 from tidemark.functions.numbers import lenient_double, lenient_float
 from tidemark.functions.text import (
     blank_to_null,
@@ -22,6 +22,6 @@ from tidemark.functions.times import parse_event_time
 
 __all__ = [
     "blank_to_null", "collapse_quotes", "drop_suffix", "fold_case_accents", "lenient_double",
-    "lenient_float", "missing_to_null", "parse_event_time", "repair_line", "strip_whitespace",
+    "lenient_float", "missing_to_null", "parse_event_time", "random_key", "repair_line", "strip_whitespace",
     "surrogate_key", "swap_delimiter", "trim_field_quotes", "unwrap_line",
 ]

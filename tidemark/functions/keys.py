@@ -25,3 +25,12 @@ def surrogate_key(source: Column | str, position: Column | str) -> Column:
     position = F.col(position) if isinstance(position, str) else position
     digest = F.md5(F.concat_ws("\u0000", source, position.cast("string")))
     return uuid_layout(digest)
+
+
+def random_key() -> Column:
+    """A random UUID per row, for loads that want fresh keys on every run.
+
+    Unlike ``surrogate_key`` a reload after a crash mints new keys for the
+    same lines, so use it only where duplicates on retry are acceptable.
+    """
+    return F.expr("uuid()")
