@@ -135,3 +135,21 @@ def test_in_memory_merge_equals_stored_merge(spark, odd_dir):
     served = read_table(spark, odd_dir, "served_jobs")
     merged = merge_latest(served, read_change_log(spark, f"{odd_dir}/change_log.parquet"), dt.datetime(2027, 1, 1))
     assert _rows(merged, COLUMNS) == _rows(changes.upsert_jobs_latest(spark, odd_dir), COLUMNS)
+
+
+def test_long_running_stream_resumes_from_checkpoint(spark, small_dir):
+    import uuid
+
+    from tidemark.session import work_root
+    from tidemark.sources.changes import stream_change_log
+    from tidemark.streaming.serving import ServingTable, batch_writer, start_stream
+
+    root = f"{work_root(spark)}/service-{uuid.uuid4().hex[:8]}"
+    table = ServingTable(spark, f"{root}/table", POSTINGS, base=read_table(spark, small_dir, "served_jobs"))
+    checkpoint = f"{root}/checkpoint"
+    for _ in range(2):
+        query = start_stream(stream_change_log(spark, f"{small_dir}/change_log.parquet"), batch_writer(table, checkpoint), checkpoint)
+        query.processAllAvailable()
+        query.stop()
+    assert table.metrics().count() == 1
+    assert _rows(table.rows(), COLUMNS) == _expected_serving(spark, small_dir)

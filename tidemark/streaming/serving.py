@@ -249,3 +249,19 @@ def run_to_end(stream: DataFrame, writer: Callable[[DataFrame, int], None], chec
     if name:
         query = query.queryName(name)
     query.start().awaitTermination()
+
+
+def start_stream(stream: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
+                 processing_time: str | None = None, name: str | None = None):
+    """Start a long-running serving stream and return its handle.
+
+    Without ``processing_time`` the stream uses Spark's default trigger (a
+    new micro-batch as soon as the previous one ends). Stop it with
+    ``query.stop()``; the checkpoint lets a new start resume where it ended.
+    """
+    query = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    if processing_time:
+        query = query.trigger(processingTime=processing_time)
+    if name:
+        query = query.queryName(name)
+    return query.start()
