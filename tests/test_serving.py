@@ -153,3 +153,66 @@ def test_long_running_stream_resumes_from_checkpoint(spark, small_dir):
         query.stop()
     assert table.metrics().count() == 1
     assert _rows(table.rows(), COLUMNS) == _expected_serving(spark, small_dir)
+
+
+def test_serve_tracking_equals_brute_force(spark, odd_dir):
+    decoded = changes.decode_tracking_changes(spark, odd_dir).toPandas()
+    ok = pd.Series(True, index=decoded.index)
+    for col, width in TRACKING.widths.items():
+        ok &= ~(decoded[col].fillna("").str.len() > width)
+    first = decoded[ok].sort_values(["offset", "partition"]).drop_duplicates("uuid", keep="first")
+    expected = sorted(tuple(None if pd.isna(v) else v for v in row) for row in first[TRACKING.serving_columns].itertuples(index=False))
+    assert _rows(serving.serve_tracking(spark, odd_dir), TRACKING.serving_columns) == expected
+
+
+def test_upsert_equals_brute_force(spark, odd_dir):
+    import json
+    import re
+
+    from tidemark.functions.numbers import NUMBER_PATTERN
+
+    number = re.compile(NUMBER_PATTERN)
+    log = read_table(spark, odd_dir, "change_log").where(F.col("topic") == POSTINGS.topic).collect()
+    records = {}
+    for r in log:
+        records[(r.partition, r.offset)] = r.value
+    state = {r.job_id: tuple(r[c] for c in COLUMNS) for r in read_table(spark, odd_dir, "served_jobs").collect()}
+
+    def as_float(v):
+        if v is None:
+            return None
+        text = v.strip(" ")
+        if not number.match(text):
+            return None
+        import numpy as np
+
+        return float(np.float32(float(text)))
+
+    def text(v):
+        if v is None or isinstance(v, str):
+            return v
+        if isinstance(v, (dict, list)):
+            return json.dumps(v, separators=(",", ":"))
+        return json.dumps(v)
+
+    for (partition, offset), value in sorted(records.items(), key=lambda kv: (kv[0][1], kv[0][0])):
+        if value is None:
+            continue
+        try:
+            env = json.loads(bytes(value).decode("utf-8", errors="replace"))
+        except ValueError:
+            continue
+        payload = env.get("payload") if isinstance(env, dict) else None
+        if not isinstance(payload, dict):
+            continue
+        after, before = payload.get("after"), payload.get("before")
+        if isinstance(after, dict) and after.get("job_id") is not None:
+            row = tuple(as_float(text(after.get(c))) if c in ("pay_from", "pay_to") else text(after.get(c)) for c in COLUMNS)
+            if all(row[i] is None or len(row[i]) <= POSTINGS.widths[c] for i, c in enumerate(COLUMNS) if c in POSTINGS.widths):
+                state[row[0]] = row
+        elif payload.get("op") == "d" and isinstance(before, dict) and before.get("job_id") is not None:
+            state.pop(before["job_id"], None)
+    from collections import Counter
+
+    got = [tuple(r) for r in changes.upsert_jobs_latest(spark, odd_dir).select(*COLUMNS).collect()]
+    assert Counter(got) == Counter(state.values())
