@@ -90,3 +90,9 @@ def test_repair_csv_writes_one_ordered_file(spark, small_dir):
     with open(newest, encoding="utf-8") as fh:
         written = fh.read().split("\n")[:-1]
     assert written == [r.line for r in repaired.orderBy("line_no").collect()]
+
+
+def test_show_preview_prints_schema_and_rows(spark, small_dir, capsys):
+    ingest.show_preview(ingest.preview(spark, small_dir))
+    out = capsys.readouterr().out
+    assert "row_no" in out and "|" in out

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +84,3 @@ def reconcile(served: DataFrame, source: DataFrame, columns: list[str], key: str
     )
     columns_out = F.when(status == F.lit("different"), diffs).otherwise(F.array().cast("array<string>"))
     return joined.select(key, status.alias("status"), columns_out.alias("columns")).where(F.col("status").isNotNull())
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -30,10 +30,6 @@ def is_click() -> Column:
     return F.coalesce(event_type() == F.lit("click"), F.lit(False))
 
 
-def with_event_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_time", parse_event_time("ts"))
-
-
 def event_times(tracking: DataFrame) -> DataFrame:
     return tracking.select("uuid", parse_event_time("ts").alias("event_time"))
 

@@ -275,10 +275,6 @@ def ingest_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_tracking(spark, read_table(spark, tables_dir, "tracking_lines"), table, offsets, repaired_path=f"{run}/{TRACKING_FILE}")
 
 
-class _StopLoad(RuntimeError):
-    pass
-
-
 @job
 def ingest_tracking_resume(spark: SparkSession, tables_dir: str, chunks: int = 3) -> DataFrame:
     """Load the tracking export in bounded runs, one of which stops between its
