@@ -34,12 +34,15 @@ def insert_if_absent(incoming: DataFrame, stored_keys: DataFrame, key: str, orde
     NULL keys are never inserted. Only the key column of the stored table is
     read, and the anti join runs on it alone.
     """
-    candidates = first_by(incoming.where(F.col(key).isNotNull()), [key], order_cols, value_cols)
-    return candidates.join(stored_matching(stored_keys, candidates, key), key, "left_anti")
+    incoming = incoming.where(F.col(key).isNotNull())
+    candidates = first_by(incoming, [key], order_cols, value_cols)
+    # The stored keys are first narrowed to the incoming ones; the incoming
+    # key set is a cheap hash aggregate, so the full rows are chosen only once.
+    return candidates.join(stored_matching(stored_keys, incoming, key), key, "left_anti")
 
 
 def stored_matching(stored_keys: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
-    """Stored keys that also occur among ``candidates``.
+    """Stored keys that also occur among the keys of ``candidates``.
 
     When the candidate keys are few (checked by a count) they are broadcast,
     so the large stored key column is scanned but never shuffled; otherwise
