@@ -23,12 +23,10 @@ log = logging.getLogger("tidemark.analytics")
 MIN_DESCRIPTION_WORDS = 20
 
 
-@job
 def _served(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "served_jobs")
 
 
-@job
 def _tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "tracking_store")
 

@@ -21,17 +21,14 @@ from tidemark.streaming.serving import ServingTable
 AS_OF = dt.datetime(2026, 11, 10, 0, 0, 0)
 
 
-@job
 def _snapshots(spark: SparkSession, tables_dir: str, which: str) -> DataFrame:
     return at_snapshot(read_table(spark, tables_dir, "posting_snapshots"), which).select(*POSTINGS.source_columns)
 
 
-@job
 def _change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "change_log")
 
 
-@job
 def posting_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capture.capture_changes(_snapshots(spark, tables_dir, "earliest"), _snapshots(spark, tables_dir, "latest"), POSTINGS)
 
@@ -91,7 +88,6 @@ def publish_tracking_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-@job
 def posting_history_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot events of the old postings, then the net changes to the new ones."""
     old = capture.snapshot_events(_snapshots(spark, tables_dir, "earliest"), POSTINGS).withColumn("_phase", F.lit(0))

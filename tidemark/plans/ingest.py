@@ -144,13 +144,11 @@ def load_tracking(spark: SparkSession, lines: DataFrame, table: AppendTable, off
     return table.load_rows(load_id)
 
 
-@job
 def postings_table(spark: SparkSession, tables_dir: str, run: str) -> AppendTable:
     source = at_snapshot(read_table(spark, tables_dir, "posting_snapshots")).select(*POSTING_SOURCE_COLUMNS)
     return AppendTable(spark, f"{run}/search_by_jobid", POSTING_SOURCE_COLUMNS, base=source)
 
 
-@job
 def tracking_table(spark: SparkSession, tables_dir: str, run: str) -> AppendTable:
     base = read_table(spark, tables_dir, "tracking_store").select(*TRACKING_SOURCE_COLUMNS)
     return AppendTable(spark, f"{run}/tracking_events", TRACKING_SOURCE_COLUMNS, base=base)
