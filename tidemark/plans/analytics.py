@@ -116,56 +116,67 @@ def parse_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def events_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracking events per minute of event time and event type (type stripped and lower-cased)."""
     return tracking.events_per_minute(_tracking(spark, tables_dir))
 
 
 @job
 def clicks_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click events per posting."""
     return tracking.clicks_per_job(_tracking(spark, tables_dir))
 
 
 @job
 def clicks_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and clicked postings per minor category of the served posting clicked."""
     return tracking.clicks_per_category(_tracking(spark, tables_dir), _served(spark, tables_dir))
 
 
 @job
 def top_jobs_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most clicked postings, ranked."""
     return tracking.top_jobs_by_clicks(_tracking(spark, tables_dir), 20)
 
 
 @job
 def conversion_rate_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks, conversions and conversion rate per posting."""
     return tracking.conversion_rate_per_job(_tracking(spark, tables_dir))
 
 
 @job
 def campaign_spend_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily clicks and spend (sum of click bids) per campaign."""
     return tracking.campaign_spend_daily(_tracking(spark, tables_dir))
 
 
 @job
 def publisher_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily events, distinct users, clicks and conversions per publisher."""
     return tracking.publisher_daily_stats(_tracking(spark, tables_dir))
 
 
 @job
 def utm_source_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, distinct users and clicks per marketing source and medium."""
     return tracking.utm_source_breakdown(_tracking(spark, tables_dir))
 
 
 @job
 def distinct_users_per_job_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users per posting (HyperLogLog++)."""
     return tracking.distinct_users_per_job_approx(_tracking(spark, tables_dir))
 
 
 @job
 def daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users per day of event time."""
     return tracking.daily_active_users_approx(_tracking(spark, tables_dir))
 
 
 @job
 def bid_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of click bids per campaign."""
     return tracking.bid_quantiles_approx(_tracking(spark, tables_dir))
 
 
@@ -177,19 +188,23 @@ def dedupe_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def tracking_orphan_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracking job ids unknown to the postings source table, with their event counts."""
     return tracking.orphan_jobs(_tracking(spark, tables_dir), read_table(spark, tables_dir, "posting_snapshots"))
 
 
 @job
 def jobs_without_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Served postings that no tracking event refers to."""
     return tracking.jobs_without_tracking(_served(spark, tables_dir), _tracking(spark, tables_dir))
 
 
 @job
 def late_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events more than an hour behind the event time already seen in load order."""
     return sessions.late_events(_tracking(spark, tables_dir))
 
 
 @job
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per user, split by more than thirty minutes of inactivity."""
     return sessions.user_sessions(_tracking(spark, tables_dir))
