@@ -11,6 +11,7 @@ replay with a fresh checkpoint finds everything already served.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 from collections.abc import Callable
@@ -30,6 +31,11 @@ log = logging.getLogger("tidemark.serving")
 EVENT_ORDER = ["offset", "partition"]
 
 
+def write_time() -> dt.datetime:
+    """One write time per batch: the current instant, zone-aware so Spark stores it exactly."""
+    return dt.datetime.now(dt.timezone.utc)
+
+
 def writer_id(checkpoint: str) -> str:
     """Stable id of a stream's writer: the same checkpoint gives the same id."""
     return hashlib.md5(checkpoint.encode("utf-8")).hexdigest()[:12]
@@ -153,9 +159,11 @@ class ServingTable:
         parsed = parsed_changes(records, spec).persist()
         candidates = None
         try:
-            if parsed.isEmpty():
+            # Counting fills the cache that every later step of the batch reads.
+            seen = parsed.count()
+            if seen == 0:
                 return
-            written_at = self.spark.sql("SELECT current_timestamp() AS t").first()["t"]
+            written_at = write_time()
             decoded = rows_from_parsed(parsed, spec)
             candidates = first_by(accepted_rows(decoded, spec), [spec.key], EVENT_ORDER, spec.serving_columns[1:])
             candidates = candidates.persist()
@@ -175,7 +183,6 @@ class ServingTable:
             rejects = too_wide.unionByName(undecodable).dropDuplicates(["topic", "partition", "offset"])
             rejected = Observation(f"rejected_{writer}_{batch}")
             _write_partition(rejects.observe(rejected, F.count(F.lit(1)).alias("n")), self.rejects_path, writer, batch)
-            seen = parsed.count()
             self._record_batch(writer, batch, seen, written.get.get("n", 0), rejected.get.get("n", 0), written_at)
         finally:
             parsed.unpersist()
@@ -187,7 +194,7 @@ class ServingTable:
         if records.isEmpty():
             return
         spec = self.spec
-        written_at = self.spark.sql("SELECT current_timestamp() AS t").first()["t"]
+        written_at = write_time()
         events = change_events(records, spec, accepted_only=True)
         value_cols = ["offset", "partition", "is_delete", *spec.serving_columns[1:]]
         last = last_by(events, [spec.key], EVENT_ORDER, value_cols).withColumn("updated_at", F.lit(written_at).cast("timestamp"))
