@@ -32,14 +32,9 @@ def _col(c: Column | str) -> Column:
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (``F.trim`` only removes spaces).
 
-    The first and last characters are checked before trimming, since most
-    values need none. Refers to its input more than once: apply it to a
-    column, not a long expression.
+    ``btrim`` with an explicit character set only walks in from the two ends.
     """
-    c = _col(c)
-    ends = F.lit(WHITESPACE_CHARS)
-    needs_trim = (F.instr(ends, F.substring(c, 1, 1)) > 0) | (F.instr(ends, F.substring(c, -1, 1)) > 0)
-    return F.when(needs_trim, F.btrim(c, ends)).otherwise(c)
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def unwrap_line(c: Column | str) -> Column:
