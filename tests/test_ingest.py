@@ -96,3 +96,24 @@ def test_show_preview_prints_schema_and_rows(spark, small_dir, capsys):
     ingest.show_preview(ingest.preview(spark, small_dir))
     out = capsys.readouterr().out
     assert "row_no" in out and "|" in out
+
+
+def test_offset_cases(spark, small_dir):
+    export = read_table(spark, small_dir, "posting_export")
+    total = export.count()
+    for saved, expected_rows, expected_next in ((None, total, total), (3, total - 3, total), (total + 5, 0, total + 5)):
+        run = _run(spark, "offsets")
+        initial = spark.createDataFrame([(POSTINGS_FILE, saved)], "file_name string, next_row bigint")
+        offsets = OffsetStore(spark, f"{run}/o", initial=initial)
+        table = ingest.postings_table(spark, small_dir, run)
+        pending = export.where(F.col("row_no") >= (saved or 0))
+        ingest.load_postings(spark, export, table, offsets, f"{run}/r")
+        assert pending.count() == expected_rows
+        assert offsets.get(POSTINGS_FILE) == expected_next
+
+
+def test_missing_offset_row_means_zero(spark):
+    run = _run(spark, "no-offsets")
+    empty = spark.createDataFrame([], "file_name string, next_row bigint")
+    assert OffsetStore(spark, f"{run}/o", initial=empty).get(TRACKING_FILE) == 0
+    assert OffsetStore(spark, f"{run}/o").get(POSTINGS_FILE) == 0

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.fs import exists
 
@@ -30,42 +31,51 @@ class AppendTable:
 
     Each load writes under its own ``_load`` value with dynamic partition
     overwrite, so a load retried after a crash (before its offset was
-    recorded) replaces its own rows instead of adding them again.
+    recorded) replaces its own rows instead of adding them again. Appended
+    rows are read with the table's schema, so a load that added nothing
+    reads back as empty rather than failing.
     """
 
     spark: SparkSession
     path: str
     columns: list[str]
     base: DataFrame | None = None
+    schema: StructType | None = None
+
+    def __post_init__(self) -> None:
+        if self.schema is None and self.base is not None:
+            self.schema = self.base.select(*self.columns).schema
 
     def append(self, rows: DataFrame, load_id: str) -> None:
+        rows = rows.select(*self.columns)
+        if self.schema is None:
+            self.schema = rows.schema
         (
-            rows.select(*self.columns).withColumn("_load", F.lit(load_id))
+            rows.withColumn("_load", F.lit(load_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_load").parquet(self.path)
         )
 
+    def _stored(self) -> DataFrame:
+        """Every appended row with its ``_load``; empty when nothing was appended."""
+        schema = StructType([*self.schema.fields, StructField("_load", StringType())])
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
     def keys_except(self, key: str, load_id: str) -> DataFrame:
         """Stored keys, leaving out the rows of load ``load_id`` itself."""
-        parts = []
-        if self.base is not None:
-            parts.append(self.base.select(key))
-        if exists(self.spark, self.path):
-            parts.append(self.spark.read.parquet(self.path).where(F.col("_load") != F.lit(load_id)).select(key))
-        if not parts:
-            return self.spark.createDataFrame([], f"`{key}` string")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        others = self._stored().where(F.col("_load") != F.lit(load_id)).select(key)
+        return others if self.base is None else self.base.select(key).unionByName(others)
 
     def load_rows(self, load_id: str) -> DataFrame:
         """The rows written by one load."""
-        return self.spark.read.parquet(self.path).where(F.col("_load") == F.lit(load_id)).select(*self.columns)
+        return self._stored().where(F.col("_load") == F.lit(load_id)).select(*self.columns)
 
     def appended(self) -> DataFrame | None:
-        if not exists(self.spark, self.path):
+        """All appended rows, or None before the first append."""
+        if self.schema is None or not exists(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path).select(*self.columns)
+        return self._stored().select(*self.columns)
 
     def rows(self) -> DataFrame:
         added = self.appended()
