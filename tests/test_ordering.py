@@ -110,3 +110,15 @@ def test_linked_groups_follow_long_chains(spark):
     df = spark.createDataFrame(rows, "id string, a string, b string")
     got = sorted(tuple(r) for r in linked_groups(df, "id", [[F.col("a")], [F.col("b")]]).collect())
     assert got == sorted((f"r{i:03d}", "r000", n) for i in range(n))
+
+
+def test_group_index_and_publish_on_empty_input(spark):
+    import uuid
+
+    from tidemark.session import work_root
+    from tidemark.sinks.log import publish
+
+    empty = spark.createDataFrame([], "g string, o long")
+    assert group_index(empty, ["g"], ["o"]).count() == 0
+    records = spark.createDataFrame([], "topic string, key binary, value binary")
+    assert publish(records, f"{work_root(spark)}/empty-log-{uuid.uuid4().hex[:8]}").count() == 0

@@ -131,7 +131,7 @@ def quarantine_bad_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = decode.quarantine_reasons(_change_log(spark, tables_dir), [POSTINGS, TRACKING])
     path = f"{new_run_dir(spark, 'quarantine')}/rejects"
     rejects.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 # -- decoding and derived state ------------------------------------------------------------------

@@ -66,4 +66,4 @@ def land_segments(log: DataFrame, path: str, segments: int = 4) -> int:
     for s in range(segments):
         seg = sized.where(F.col("_segment") == s).drop("_lo", "_hi", "_segment")
         seg.sortWithinPartitions("topic", "partition", "offset").write.mode("append").partitionBy("topic", "partition").parquet(path)
-    return len(spark.read.parquet(path).inputFiles())
+    return len(spark.read.schema(log.schema).parquet(path).inputFiles())
