@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, line_dedup, simhash, token_store, warc
+from tidemark.llm import bpe, decontaminate, language, line_dedup, quality, secrets, simhash, token_store, topk, warc
 from tidemark.llm.frames import text_table
 from tidemark.session import new_run_dir
 
@@ -57,3 +57,55 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     token_store.write_tokens(docs, path, file, end_id=2)
     ids = token_store.read_tokens(spark, path, docs.schema["doc_id"].dataType)
     return ids.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the highest integer inner product for every fiftieth vector."""
+    vectors = text_table(spark, tables_dir, "embeddings")
+    found = topk.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts of sure finds, the digest of their places, and all spans."""
+    found = secrets.find_secrets(text_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["number"] < len(secrets.BASE))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *(count(kind) for kind, *_ in secrets.BASE),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in every document: words inside a ten-word window of an item, and the items."""
+    docs, items = (text_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = decontaminate.find_contamination(docs, items, length=10)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def languages_identified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw the quarter of documents marked ``held_out``."""
+    docs = text_table(spark, tables_dir, "documents")
+    held_out = lambda doc_id: F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+    model = language.train(docs.where(~held_out("doc_id")))
+    found = language.identify(docs, model)
+    return found.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def quality_graded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document, the chance of the top grade, and whether that suffices to select it."""
+    docs, labels = (text_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = quality.train(quality.rated_sample(docs, labels))
+    selected = (F.col("top_chance") >= quality.LEAST_CHANCE).alias("selected")
+    return quality.grade(docs, model).select(F.col("id").alias("doc_id"), "expected_grade", "top_chance", selected)
