@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tidemark.llm.frames import bound_batches
+from tidemark.operators.ordinal import materialize
 
 MAGIC = b"WVLTIDS1"
 SHARD_TOKENS = 2_000_000
-KEPT_CHUNKS = 600_000
+KEPT_CHUNKS = 500_000
 # Characters that the tokenizer's split pattern takes as white space.
 SPACES = "\t-\r \x85\xa0  -     　"
 
@@ -147,7 +148,8 @@ class TextEncoder(dict):
     """Encodes texts with the tokenizers library; chunks between spaces recur and are kept, up to a bound.
 
     A byte-level tokenizer always splits before a single space that stands
-    between other characters, so each chunk encodes on its own. Texts with
+    between other characters, and between a word and a mark after it, so each
+    chunk encodes on its own. Texts with
     special tokens are encoded whole.
     """
 
@@ -160,7 +162,9 @@ class TextEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
-        self.chunks = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
+        self.older: dict[str, bytes] = {}
+        # A word before a common mark is a chunk of its own too.
+        self.chunks = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?])| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
         self.newline = self._encode("\n")
 
     def _encode(self, text: str) -> np.ndarray:
@@ -168,6 +172,9 @@ class TextEncoder(dict):
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode new chunks together, a newline apart: it is a token of its own before any other character."""
+        for c in chunks & self.older.keys():
+            self[c] = self.older[c]
+        chunks = chunks.difference(self)
         words = [c for c in chunks if not c.isspace() and "\n" not in c]
         for c in chunks.difference(words):
             self[c] = self._encode(c).tobytes()
@@ -180,7 +187,8 @@ class TextEncoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self) > KEPT_CHUNKS:
+        if len(self) > KEPT_CHUNKS:  # chunks that recur come back from the older half
+            self.older = dict(self)
             self.clear()
         whole = {i: self._encode(t).tobytes() for i, t in enumerate(texts) if any(s in t for s in self.special)}
         split = [[] if i in whole else self.chunks(t) for i, t in enumerate(texts)]
@@ -255,6 +263,7 @@ def read_tokens(spark: SparkSession, path: str, id_type: DataType) -> DataFrame:
     before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)  # one row a file
     total = F.regexp_extract(head, r'"tokens": (\d+)', 1).cast("long")
     bases = files.select(F.col("path").alias("file"), F.coalesce(F.sum(total).over(before), F.lit(0)).alias("base"))
+    bases = materialize(bases, "file-starts")  # written, so that Spark knows its size and needn't shuffle the tokens
     schema = StructType([StructField("id", id_type), *StructType.fromDDL("within long, n_tokens long, tokens binary, file string")])
     rows = files.mapInArrow(unpack, schema).join(bases, "file")
     return rows.select("id", (F.col("base") + F.col("within")).alias("start"), "n_tokens", "tokens")
