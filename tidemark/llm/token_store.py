@@ -178,8 +178,8 @@ class TextEncoder(dict):
         words = [c for c in chunks if not c.isspace() and "\n" not in c]
         for c in chunks.difference(words):
             self[c] = self._encode(c).tobytes()
-        for start in range(0, len(words), 512):
-            part = words[start : start + 512]
+        for start in range(0, len(words), 64):
+            part = words[start : start + 64]
             ids = self._encode("\n".join(part))
             ends = np.flatnonzero(ids == self.newline[0]).tolist()
             for chunk, a, b in zip(part, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True):
