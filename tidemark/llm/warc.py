@@ -256,7 +256,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for row in records(batches, parts=True):
             yield pa.RecordBatch.from_pydict({k: [v] for k, v in zip(("file", "start", "missing", "data"), row)})
 
-    def join_parts(key, table: pa.Table) -> pa.Table:
+    def join_parts(table: pa.Table) -> pa.Table:
         first, *others = sorted(table.to_pylist(), key=lambda r: r["start"])
         data = b"".join([first["data"], *(r["data"] for r in others)])
         length = len(first["data"]) + first["missing"]
