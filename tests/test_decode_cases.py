@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from tidemark.operators.changelog import profile
-from tidemark.operators.decode import decode_changes, delete_events, quarantine_reasons
+from tidemark.operators.decode import decode_changes, quarantine_reasons
+from tidemark.operators.history import change_events
 from tidemark.specs import EntitySpec
 
 SPEC = EntitySpec(table="items", key="id", source_columns=["id", "p"], serving_columns=["id", "p"], widths={"id": 50, "p": 50})
@@ -49,7 +50,7 @@ def test_quarantine_reasons(spark):
 
 
 def test_deletes(spark):
-    assert [(r.offset, r.id) for r in delete_events(_log(spark), SPEC).collect()] == [(4, "1")]
+    assert [(r.offset, r.id) for r in change_events(_log(spark), SPEC).where("is_delete").collect()] == [(4, "1")]
 
 
 def test_profile_counts(spark):

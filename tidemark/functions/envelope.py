@@ -18,6 +18,8 @@ from tidemark.specs import SOURCE_SCHEMA, EntitySpec
 
 # Field of a parsed envelope that holds the text of a value that did not parse cleanly.
 CORRUPT_COLUMN = "_corrupt"
+WRAP = '{"envelope":'
+PARSER_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def value_text(value: Column | str) -> Column:
@@ -26,9 +28,10 @@ def value_text(value: Column | str) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is a JSON object (NULL text gives NULL)."""
-    return F.json_object_keys(text).isNotNull()
+def is_json_object(wrapped: Column) -> Column:
+    """True when a text wrapped by ``parse_envelope`` is one JSON object and nothing else."""
+    strict = F.from_json(wrapped, "envelope MAP<STRING, STRING>", {k: v for k, v in PARSER_OPTIONS.items() if k.startswith("allow")})
+    return F.coalesce(strict.getField("envelope").isNotNull(), F.lit(False))
 
 
 def envelope_schema(spec: EntitySpec, after_columns: list[str] | None = None) -> StructType:
@@ -42,18 +45,23 @@ def envelope_schema(spec: EntitySpec, after_columns: list[str] | None = None) ->
         StructField("before", before),
         StructField("after", after),
     ])
-    return StructType([StructField("payload", payload), StructField(CORRUPT_COLUMN, StringType())])
+    envelope = StructType([StructField("payload", payload)])
+    return StructType([StructField("envelope", envelope), StructField(CORRUPT_COLUMN, StringType())])
 
 
 def parse_envelope(value: Column | str, spec: EntitySpec, after_columns: list[str] | None = None) -> Column:
-    """Parse a message value into ``payload`` with op, ts_ms, before key and after columns.
+    """Parse a message value into ``envelope.payload`` with op, ts_ms, before key and after columns.
+
+    The parser stops after the first value of a text, so the text is parsed as
+    the member of a wrapping object: anything behind it is then an error.
 
     Member names match case-sensitively. A payload or after member that is not
     an object comes back as NULL while the rest of the record is kept. When
-    any part fails to parse, ``_corrupt`` holds the value's text, so the rare
+    any part fails to parse, ``_corrupt`` holds the wrapped text, so the rare
     failed records can be examined further without keeping every text.
     """
-    return F.from_json(value_text(value), envelope_schema(spec, after_columns), {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    wrapped = F.concat(F.lit(WRAP), value_text(value), F.lit("}"))
+    return F.from_json(wrapped, envelope_schema(spec, after_columns), PARSER_OPTIONS)
 
 
 def row_struct(spec: EntitySpec) -> Column:

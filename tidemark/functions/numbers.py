@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal or scientific number with an optional sign, such as 12, -1.5, .5, 1e3.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
 
 
 def _trim_spaces(c: Column) -> Column:
-    return F.regexp_replace(c, "^ +| +$", "")
+    return F.regexp_replace(c, r"^ +| +\z", "")
 
 
 def _lenient(c: Column | str, type_name: str) -> Column:

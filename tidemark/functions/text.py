@@ -102,7 +102,7 @@ def fold_case_accents(c: Column | str) -> Column:
 
     def fold(value: str) -> str:
         decomposed = unicodedata.normalize("NFD", value)
-        return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+        return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M")).lower()
 
     @F.pandas_udf(StringType())
     def fold_batch(values: pd.Series) -> pd.Series:

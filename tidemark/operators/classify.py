@@ -25,12 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import strip_whitespace
-from tidemark.operators.ordinal import join_small
 
 log = logging.getLogger("tidemark.classify")
 
-MAX_NGRAM = 4
-
 
 def category_label(c: str = "minor_category") -> Column:
     """Training label: the category stripped of whitespace and lower-cased."""
@@ -48,7 +45,7 @@ def normalised_words(c: Column) -> Column:
     return F.when(cleaned == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(cleaned, " "))
 
 
-def word_ngrams(words: Column, max_n: int = MAX_NGRAM) -> Column:
+def word_ngrams(words: Column, max_n: int) -> Column:
     """All 1- to ``max_n``-word n-grams of a word array, joined with single spaces."""
 
     def gram_of_length(n: int):
@@ -93,8 +90,9 @@ def predict_category(postings: DataFrame, key: str = "job_id"):
     target = rows.where(F.col("label_text").isNull() | F.col("holdout"))
     labels, per_major, overall = fit_vocabulary(train)
 
-    grams = target.select(key, "major", F.explode(word_ngrams(normalised_words(F.col("title")))).alias("_phrase"))
-    matches = join_small(grams, labels.select("_phrase", "label_text", "label_n", "label_major", "_words"), ["_phrase"])
+    longest = labels.agg(F.max("_words")).first()[0] or 1
+    grams = target.select(key, "major", F.explode(word_ngrams(normalised_words(F.col("title")), longest)).alias("_phrase"))
+    matches = grams.join(labels.select("_phrase", "label_text", "label_n", "label_major", "_words"), ["_phrase"])
     matches = matches.withColumn("_agree", F.coalesce(F.col("label_major") == F.col("major"), F.lit(False)))
     best = matches.groupBy(key).agg(
         F.max_by(F.col("label_text"), F.struct("_agree", "_words", "label_n", "label_text")).alias("_title_label"),

@@ -9,6 +9,7 @@ checkpointed so the lineage stays short.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,6 @@ from tidemark.session import work_root
 
 log = logging.getLogger("tidemark.components")
 
-MAX_ROUNDS = 100
-
 
 def star_edges(rows: DataFrame, key: str, link: list[Column]) -> DataFrame:
     """Edges from each row to the smallest key sharing its (non-NULL) link value."""
@@ -31,7 +30,7 @@ def star_edges(rows: DataFrame, key: str, link: list[Column]) -> DataFrame:
     return linked.join(roots, names).select(F.col(key).alias("src"), F.col("_root").alias("dst")).where(F.col("src") != F.col("dst"))
 
 
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` where label is the smallest node of the node's component."""
     work_root(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
@@ -39,7 +38,7 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     smallest_neighbour = both.groupBy("src").agg(F.min("dst").alias("_m"))
     labels = smallest_neighbour.select(F.col("src").alias("node"), F.least("_m", "src").alias("label"))
     labels = labels.checkpoint(eager=True)
-    for round_no in range(max_rounds):
+    for round_no in itertools.count():
         # Smallest label among each node's neighbours (and its own).
         offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("label").alias("_offer"))
         step = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
@@ -55,7 +54,6 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         log.info("components round %s: %s labels changed", round_no, changed)
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def linked_groups(rows: DataFrame, key: str, links: list[list[Column]]) -> DataFrame:

@@ -19,7 +19,7 @@ def parsed_changes(log: DataFrame, spec: EntitySpec, extra: list[str] | None = N
     object), reason, plus ``extra`` record columns. ``reason`` is NULL for
     records that decode to a row or are deletes, else the first of
     'tombstone', 'malformed' (not a JSON object), 'no_payload', 'no_after',
-    'null_key'. The JSON-object test only runs for records without a payload.
+    'null_key'. The JSON-object test only runs for records that did not parse cleanly.
     """
     extra = extra or []
     records = log.where(F.col("topic") == F.lit(spec.topic))
@@ -30,20 +30,23 @@ def parsed_changes(log: DataFrame, spec: EntitySpec, extra: list[str] | None = N
         "partition", "offset", "timestamp", *extra, F.col("value").isNull().alias("_tombstone"),
         F.explode(F.array(parse_envelope("value", spec))).alias("_env"),
     )
-    payload = F.col("_env.payload")
+    payload = F.col("_env.envelope.payload")
     failed_text = F.col(f"_env.{CORRUPT_COLUMN}")
-    after = payload.getField("after")
+    malformed = failed_text.isNotNull() & ~is_json_object(failed_text)
+    after = F.when(~malformed, payload.getField("after"))
     op = payload.getField("op")
+    deletes = (op == F.lit("d")) & payload.getField("before").getField(spec.key).isNotNull()
     reason = (
         F.when(F.col("_tombstone"), F.lit("tombstone"))
-        .when(payload.isNull(), F.when(failed_text.isNull() | is_json_object(failed_text), F.lit("no_payload")).otherwise(F.lit("malformed")))
+        .when(malformed, F.lit("malformed"))
+        .when(payload.isNull(), F.lit("no_payload"))
         .when(after.isNull(), F.when(F.coalesce(op == F.lit("d"), F.lit(False)), F.lit(None)).otherwise(F.lit("no_after")))
-        .when(after.getField(spec.key).isNull(), F.lit("null_key"))
+        .when(after.getField(spec.key).isNull() & ~F.coalesce(deletes, F.lit(False)), F.lit("null_key"))
     )
     return parsed.select(
         "partition", "offset", "timestamp", *extra,
         op.alias("op"),
-        payload.getField("ts_ms").cast("long").alias("ts_ms"),
+        payload.getField("ts_ms").try_cast("long").alias("ts_ms"),
         payload.getField("before").getField(spec.key).alias("before_key"),
         after.alias("after"),
         reason.alias("reason"),
@@ -89,17 +92,6 @@ def rejected_rows(decoded: DataFrame, spec: EntitySpec) -> DataFrame:
     return decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def delete_events(log: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Delete records (payload.op 'd') keyed by a non-NULL ``payload.before`` key."""
-    parsed = parsed_changes(log, spec)
-    # A record that also decodes to a row counts as that row, not as a delete.
-    has_row = F.coalesce(F.col("after").isNotNull() & F.col(f"after.{spec.key}").isNotNull(), F.lit(False))
-    is_delete = (F.col("op") == F.lit("d")) & F.col("before_key").isNotNull() & ~has_row
-    return parsed.where(is_delete).select(
-        "partition", "offset", "ts_ms", "op", F.col("before_key").alias(spec.key)
-    )
-
-
 def quarantine_reasons(log: DataFrame, specs: list[EntitySpec]) -> DataFrame:
     """Records that yield no row and are not deletes, with the first failing reason.
 

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.decode import accepted_rows, decode_changes, delete_events
+from tidemark.operators.checks import too_wide_columns
+from tidemark.operators.decode import parsed_changes, typed_columns
 from tidemark.operators.keyed import last_by
 from tidemark.operators.ordinal import group_index
 from tidemark.specs import POSTINGS, EntitySpec
@@ -19,17 +20,27 @@ VERSION_OPS = ["r", "c", "u"]
 def change_events(log: DataFrame, spec: EntitySpec = POSTINGS, accepted_only: bool = False, version_ops: list[str] | None = None) -> DataFrame:
     """Versions (decoded rows) and deletes of an entity, one per record, with ``is_delete``.
 
+    A record is a delete if its op is 'd' and it names a key in ``before``, even
+    if it carries an ``after`` too.
+
     ``version_ops`` restricts versions to those ops; ``accepted_only`` keeps
     only versions that fit the serving widths.
     """
-    versions = decode_changes(log, spec)
+    parsed = parsed_changes(log, spec)
+    deletes = F.coalesce((F.col("op") == F.lit("d")) & F.col("before_key").isNotNull(), F.lit(False))
+    parsed = parsed.withColumn("is_delete", deletes).where(F.col("is_delete") | F.col(f"after.{spec.key}").isNotNull())
     if version_ops is not None:
-        versions = versions.where(F.col("op").isin(version_ops))
+        parsed = parsed.where(F.col("is_delete") | F.col("op").isin(version_ops))
+    key, *values = typed_columns(spec)
+    events = parsed.select(
+        "partition", "offset", "ts_ms", "op",
+        F.when(F.col("is_delete"), F.col("before_key")).otherwise(key).alias(spec.key),
+        *(F.when(~F.col("is_delete"), v).alias(name) for name, v in zip(spec.serving_columns[1:], values)),
+        "is_delete",
+    )
     if accepted_only:
-        versions = accepted_rows(versions, spec)
-    versions = versions.withColumn("is_delete", F.lit(False))
-    deletes = delete_events(log, spec).dropDuplicates(["partition", "offset"]).withColumn("is_delete", F.lit(True))
-    return versions.unionByName(deletes, allowMissingColumns=True)
+        events = events.where(F.col("is_delete") | too_wide_columns(spec.widths).isNull())
+    return events.dropDuplicates(["partition", "offset"])
 
 
 def job_history(log: DataFrame, spec: EntitySpec = POSTINGS) -> DataFrame:

@@ -42,13 +42,6 @@ def insert_if_absent(incoming: DataFrame, stored_keys: DataFrame, key: str, orde
 
 
 def stored_matching(stored_keys: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
-    """Stored keys that also occur among the keys of ``candidates``.
-
-    When the candidate keys are few (checked by a count) they are broadcast,
-    so the large stored key column is scanned but never shuffled; otherwise
-    this is an ordinary shuffled semi join.
-    """
-    from tidemark.operators.ordinal import join_small
-
+    """Stored keys that also occur among the keys of ``candidates``."""
     stored = stored_keys.select(key).where(F.col(key).isNotNull())
-    return join_small(stored, candidates.select(key).distinct(), [key], "left_semi")
+    return stored.join(candidates.select(key).distinct(), key, "left_semi")

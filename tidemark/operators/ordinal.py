@@ -17,8 +17,7 @@ from tidemark.session import new_run_dir
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
-# Above this many rows the per-slice count table is joined with a shuffle
-# instead of being broadcast.
+# A table of slices or file blocks has fixed-width rows; up to this many are broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 

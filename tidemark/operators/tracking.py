@@ -71,7 +71,7 @@ def conversion_rate_per_job(tracking: DataFrame) -> DataFrame:
 def events_per_minute(tracking: DataFrame) -> DataFrame:
     timed = tracking.select(parse_event_time("ts").alias("event_time"), event_type().alias("event_type"))
     timed = timed.where(F.col("event_time").isNotNull())
-    return timed.groupBy(F.date_trunc("minute", "event_time").alias("minute"), "event_type").agg(F.count("*").alias("events"))
+    return timed.groupBy(F.date_trunc("minute", "event_time").cast("timestamp_ntz").alias("minute"), "event_type").agg(F.count("*").alias("events"))
 
 
 def campaign_spend_daily(tracking: DataFrame) -> DataFrame:

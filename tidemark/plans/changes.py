@@ -15,7 +15,7 @@ from tidemark.session import new_run_dir
 from tidemark.sinks.log import publish
 from tidemark.sources.tables import at_snapshot, read_table
 from tidemark.specs import POSTINGS, SOURCE_SCHEMA, TOPIC_PREFIX, TRACKING, EntitySpec
-from tidemark.streaming.serving import ServingTable
+from tidemark.streaming.serving import ServingTable, writer_id
 
 # The as-of time of the posting state query.
 AS_OF = dt.datetime(2026, 11, 10, 0, 0, 0)
@@ -179,9 +179,10 @@ def upsert_jobs_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-key last events of this run beside the base table), so running it
     again, or streaming the same log, resolves to the same rows.
     """
-    table = ServingTable(spark, f"{new_run_dir(spark, 'upsert_jobs_latest')}/{POSTINGS.table}", POSTINGS,
+    run = new_run_dir(spark, "upsert_jobs_latest")
+    table = ServingTable(spark, f"{run}/{POSTINGS.table}", POSTINGS,
                          base=read_table(spark, tables_dir, "served_jobs"))
-    table.write_latest_events(_change_log(spark, tables_dir), writer="batch", batch=0)
+    table.write_latest_events(_change_log(spark, tables_dir), writer=writer_id(run), batch=0)
     return table.latest_rows()
 
 

@@ -17,6 +17,7 @@ from tidemark.functions.text import missing_to_null as missing_value
 from tidemark.operators import checks, clean
 from tidemark.operators.keyed import insert_if_absent as first_wins_insert
 from tidemark.plans import job
+from tidemark.operators.ordinal import materialize
 from tidemark.session import new_run_dir
 from tidemark.sinks.files import AppendTable, OffsetStore, write_lines
 from tidemark.sources.lines import header_names, parse_pipe_lines
@@ -65,7 +66,7 @@ def export_positions(export: DataFrame, lines: DataFrame) -> DataFrame:
 
 def saved_offsets(offsets: DataFrame) -> dict[str, int]:
     """Next row per file from the offsets table (a fixed-size table); missing or NULL means 0."""
-    found = {r["file_name"]: int(r["next_row"] or 0) for r in offsets.collect()}
+    found = {r["file_name"]: int(r["next_row"] or 0) for r in offsets.where(F.col("file_name").isin(POSTINGS_FILE, TRACKING_FILE)).collect()}
     return {name: found.get(name, 0) for name in (POSTINGS_FILE, TRACKING_FILE)}
 
 
@@ -202,13 +203,23 @@ def missing_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.select("row_no", *[missing_value(F.col(c)).alias(c) for c in POSTING_FILE_COLUMNS])
 
 
+def record_next_offsets(pending: DataFrame, offsets: DataFrame, store: OffsetStore) -> None:
+    """Record one past the last selected position per file; a file without new rows keeps its offset."""
+    last = {r["file_name"]: r["last"] for r in pending.groupBy("file_name").agg(F.max("position").alias("last")).collect()}
+    for name, saved in saved_offsets(offsets).items():
+        store.record(name, last[name] + 1 if name in last else saved)
+
+
 @job
 def resume_from_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export rows not yet loaded, per file, from the saved offsets."""
-    return pending_positions(
-        read_table(spark, tables_dir, "posting_export"), read_table(spark, tables_dir, "tracking_lines"),
-        read_table(spark, tables_dir, "load_offsets"),
+    """Export rows not yet loaded, per file, from the saved offsets; the next offsets are recorded."""
+    offsets = read_table(spark, tables_dir, "load_offsets")
+    pending = pending_positions(
+        read_table(spark, tables_dir, "posting_export"), read_table(spark, tables_dir, "tracking_lines"), offsets
     )
+    pending = materialize(pending, "resume_from_offset")
+    record_next_offsets(pending, offsets, OffsetStore(spark, new_run_dir(spark, "offsets")))
+    return pending
 
 
 @job
@@ -302,8 +313,10 @@ def ingest_tracking_resume(spark: SparkSession, tables_dir: str, chunks: int = 3
 
 @job
 def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` export rows by row_no, all columns untruncated."""
-    return read_table(spark, tables_dir, "posting_export").orderBy("row_no").limit(n)
+    """The first ``n`` export rows by row_no, all columns untruncated; they and the schema are printed too."""
+    rows = read_table(spark, tables_dir, "posting_export").orderBy("row_no").limit(n)
+    show_preview(rows, n)
+    return rows
 
 
 def show_preview(df: DataFrame, n: int = 5) -> None:

@@ -130,7 +130,7 @@ def serve_jobs_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "serve_jobs_batch")
     table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
     log = read_change_log(spark, _log_path(tables_dir))
-    table.write_first_wins(log, writer="batch", batch=0)
+    table.write_first_wins(log, writer=writer_id(run), batch=0)
     return table.rows()
 
 

@@ -101,26 +101,23 @@ class ServingTable:
 
     def row_schema(self) -> str:
         types = {c: ("float" if c in self.spec.float_columns else "string") for c in self.spec.serving_columns}
-        return ", ".join(f"`{c}` {t}" for c, t in types.items()) + ", updated_at timestamp"
+        return ", ".join(f"`{c}` {t}" for c, t in types.items()) + ", `offset` bigint, `partition` int, updated_at timestamp"
 
     def written(self) -> DataFrame:
         return _read_parts(self.spark, self.rows_path, self.row_schema())
 
     def rows(self) -> DataFrame:
-        """The table as it stands: base rows plus every written row."""
+        """The table as it stands: base rows, and per other key the row of its earliest event.
+
+        Batches may deliver events of several log partitions in any order, so
+        a later batch can hold the earlier event of a key.
+        """
         cols = [*self.spec.serving_columns, "updated_at"]
-        written = self.written().select(*cols)
+        written = first_by(self.written(), [self.spec.key], [*EVENT_ORDER, "updated_at"], cols[1:])
         if self.base is None:
             return written
         return self.base.select(*cols).unionByName(written)
 
-    def keys_except(self, writer: str, batch: int) -> DataFrame:
-        key = self.spec.key
-        others = _others(self.written(), writer, batch).select(key)
-        if self.base is None:
-            return others
-        return self.base.select(key).unionByName(others)
-
     def rejects(self) -> DataFrame:
         """Quarantined records, once per (topic, partition, offset)."""
         schema = f"topic string, `partition` int, `offset` bigint, `{self.spec.key}` string, reason string"
@@ -137,10 +134,19 @@ class ServingTable:
         deltas = _read_parts(self.spark, self.counts_path, schema).select(column, "job_count")
         if self.base is not None:
             deltas = self.base.groupBy(column).agg(F.count("*").alias("job_count")).unionByName(deltas)
-        return deltas.groupBy(column).agg(F.sum("job_count").cast("long").alias("job_count"))
+        return deltas.groupBy(column).agg(F.sum("job_count").cast("long").alias("job_count")).where("job_count > 0")
 
     # -- writing -----------------------------------------------------------------
 
+    def _write_time(self, path: str, writer: str, batch: int) -> dt.datetime:
+        """Now, or the time of the batch's earlier attempt if there was one."""
+        part = f"{path}/_writer={writer}/_batch={batch}"
+        if exists(self.spark, part):
+            micros = self.spark.read.parquet(part).agg(F.min(F.unix_micros("updated_at"))).first()[0]
+            if micros is not None:
+                return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+        return write_time()
+
     def _record_batch(self, writer: str, batch: int, seen: int, written: int, rejected: int, written_at) -> None:
         row = [(batch, seen, written, rejected, written_at)]
         metrics = self.spark.createDataFrame(row, "batch_id bigint, rows_seen bigint, rows_written bigint, rows_rejected bigint, written_at timestamp")
@@ -148,34 +154,43 @@ class ServingTable:
         log.info("[batch %s] seen=%s written=%s rejected=%s", batch, seen, written, rejected)
 
     def write_first_wins(self, records: DataFrame, writer: str, batch: int, count_column: str | None = None) -> None:
-        """Serve the first accepted row of each new key found in ``records``.
+        """Serve the first accepted row of each key found in ``records``.
 
         Values are parsed once; rows are split into accepted and rejected by
         width, and per key the first accepted row in event order is kept
-        unless the key is already served. Undecodable records and too-wide
+        unless the key is served from an earlier event. Undecodable records and too-wide
         rows go to the rejects with a reason. Empty batches write nothing.
         """
         spec = self.spec
         parsed = parsed_changes(records, spec).persist()
-        candidates = None
+        cached = None
         try:
             # Counting fills the cache that every later step of the batch reads.
             seen = parsed.count()
             if seen == 0:
                 return
-            written_at = write_time()
+            written_at = self._write_time(self.rows_path, writer, batch)
             decoded = rows_from_parsed(parsed, spec)
-            candidates = first_by(accepted_rows(decoded, spec), [spec.key], EVENT_ORDER, spec.serving_columns[1:])
-            candidates = candidates.persist()
-            served = stored_matching(self.keys_except(writer, batch), candidates, spec.key)
-            new_rows = candidates.join(served, spec.key, "left_anti").select(
-                *spec.serving_columns, F.lit(written_at).cast("timestamp").alias("updated_at")
+            candidates = first_by(accepted_rows(decoded, spec), [spec.key], EVENT_ORDER, [*spec.serving_columns[1:], *EVENT_ORDER])
+            candidates = cached = candidates.persist()
+            if self.base is not None:
+                candidates = candidates.join(stored_matching(self.base, candidates, spec.key), spec.key, "left_anti")
+            held = _others(self.written(), writer, batch).join(candidates.select(spec.key), spec.key, "left_semi")
+            held = first_by(held, [spec.key], EVENT_ORDER, [*EVENT_ORDER, *([count_column] if count_column else [])])
+            held = held.select(spec.key, F.struct(*EVENT_ORDER).alias("_held"), *([F.col(count_column).alias("_category")] if count_column else []))
+            earliest = F.col("_held").isNull() | (F.struct(*EVENT_ORDER) < F.col("_held"))
+            new_rows = candidates.join(held, spec.key, "left").where(earliest).select(
+                *spec.serving_columns, *EVENT_ORDER, F.lit(written_at).cast("timestamp").alias("updated_at")
             )
             written = Observation(f"written_{writer}_{batch}")
             _write_partition(new_rows.observe(written, F.count(F.lit(1)).alias("n")), self.rows_path, writer, batch)
             if count_column:
                 mine = self.written().where((F.col("_writer") == F.lit(writer)) & (F.col("_batch") == F.lit(batch)))
-                _write_partition(mine.groupBy(count_column).agg(F.count("*").alias("job_count")), self.counts_path, writer, batch)
+                # A row that takes the place of another batch's row also takes it off the count.
+                added = mine.select(count_column, F.lit(1).alias("n"))
+                replaced = held.join(mine.select(spec.key), spec.key, "left_semi").select(F.col("_category").alias(count_column), F.lit(-1).alias("n"))
+                counts = added.unionByName(replaced).groupBy(count_column).agg(F.sum("n").alias("job_count"))
+                _write_partition(counts, self.counts_path, writer, batch)
             too_wide = rejected_rows(decoded, spec).select(F.lit(spec.topic).alias("topic"), "partition", "offset", spec.key, "reason")
             undecodable = parsed.where(F.col("reason").isNotNull()).select(
                 F.lit(spec.topic).alias("topic"), "partition", "offset", F.lit(None).cast("string").alias(spec.key), "reason"
@@ -186,15 +201,15 @@ class ServingTable:
             self._record_batch(writer, batch, seen, written.get.get("n", 0), rejected.get.get("n", 0), written_at)
         finally:
             parsed.unpersist()
-            if candidates is not None:
-                candidates.unpersist()
+            if cached is not None:
+                cached.unpersist()
 
     def write_latest_events(self, records: DataFrame, writer: str, batch: int) -> None:
         """Store each key's last accepted version or delete of ``records`` (merge on read)."""
         if records.isEmpty():
             return
         spec = self.spec
-        written_at = write_time()
+        written_at = self._write_time(f"{self.path}/events", writer, batch)
         events = change_events(records, spec, accepted_only=True)
         value_cols = ["offset", "partition", "is_delete", *spec.serving_columns[1:]]
         last = last_by(events, [spec.key], EVENT_ORDER, value_cols).withColumn("updated_at", F.lit(written_at).cast("timestamp"))
