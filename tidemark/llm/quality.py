@@ -92,12 +92,12 @@ def fit(rows: list[tuple[int, np.ndarray, np.ndarray]]) -> GradeModel:
     if len(grades) < 2:
         return GradeModel(grades or [0], np.zeros(0), np.zeros(BUCKETS))
     place = np.array([grades.index(grade) for grade, *_ in rows])
-    lengths = [len(buckets) for _, buckets, _ in rows]
-    of, buckets = np.repeat(np.arange(len(rows)), lengths), np.concatenate([b for _, b, _ in rows])
-    values = np.concatenate([v for *_, v in rows]).astype(np.float64)
-    seen_in = np.bincount(np.unique(of.astype(np.int64) * BUCKETS + buckets) % BUCKETS, minlength=BUCKETS)
-    common = seen_in[buckets] >= min(LEAST_DOCUMENTS, len(rows) // 4 + 1)
-    of, buckets, values = of[common], buckets[common], values[common]
+    seen_in = sum(np.bincount(buckets, minlength=BUCKETS) for _, buckets, _ in rows)  # a text names a bucket once
+    common = seen_in >= min(LEAST_DOCUMENTS, len(rows) // 4 + 1)
+    kept = [common[buckets] for _, buckets, _ in rows]
+    of = np.repeat(np.arange(len(rows), dtype=np.int32), [k.sum() for k in kept])
+    buckets = np.concatenate([b[k] for (_, b, _), k in zip(rows, kept)])
+    values = np.concatenate([v[k] for (*_, v), k in zip(rows, kept)])
 
     share = np.cumsum(np.bincount(place))[:-1] / len(rows)
     thresholds, weights = np.log(share / (1 - share)), np.zeros(BUCKETS)
