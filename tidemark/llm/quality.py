@@ -138,8 +138,8 @@ def train(rated: DataFrame, text_col: str = "text", grade_col: str = "grade") ->
                 values.append(np.fromiter(found.values(), np.float32, len(found)).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(buckets), pa.array(values)], ["grade", "buckets", "values"])
 
-    found = rows.mapInArrow(extract, "grade long, buckets binary, values binary").orderBy("grade", "buckets").toLocalIterator()
-    return fit([(r["grade"], np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["values"], np.float32)) for r in found])
+    found = rows.mapInArrow(extract, "grade long, buckets binary, values binary").collect()
+    return fit([(r["grade"], np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["values"], np.float32)) for r in sorted(found)])
 
 
 def grade(docs: DataFrame, model: GradeModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
