@@ -178,12 +178,16 @@ class TextEncoder(dict):
         words = [c for c in chunks if not c.isspace() and "\n" not in c]
         for c in chunks.difference(words):
             self[c] = self._encode(c).tobytes()
-        for start in range(0, len(words), 64):
-            part = words[start : start + 64]
-            ids = self._encode("\n".join(part))
-            ends = np.flatnonzero(ids == self.newline[0]).tolist()
-            for chunk, a, b in zip(part, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True):
-                self[chunk] = ids[a:b].tobytes()
+        groups = [words[start : start + 32] for start in range(0, len(words), 32)]
+        for start in range(0, len(groups), 128):
+            some = groups[start : start + 128]
+            coded = self.tokenizer.encode_batch_fast(["\n".join(group) for group in some], add_special_tokens=False)
+            for group, found in zip(some, coded):
+                ids = np.array(found.ids, "<u4")
+                ends = np.flatnonzero(ids == self.newline[0]).tolist()
+                data = ids.tobytes()
+                for chunk, a, b in zip(group, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True):
+                    self[chunk] = data[4 * a : 4 * b]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
