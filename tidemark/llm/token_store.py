@@ -20,6 +20,7 @@ import re
 import struct
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -174,7 +175,7 @@ class TextEncoder(dict):
         """Encode new chunks together, a newline apart: it is a token of its own before any other character."""
         for c in chunks & self.older.keys():
             self[c] = self.older[c]
-        chunks = chunks.difference(self)
+        chunks = chunks.difference(self.older)
         words = [c for c in chunks if not c.isspace() and "\n" not in c]
         for c in chunks.difference(words):
             self[c] = self._encode(c).tobytes()
@@ -196,8 +197,18 @@ class TextEncoder(dict):
             self.clear()
         whole = {i: self._encode(t).tobytes() for i, t in enumerate(texts) if any(s in t for s in self.special)}
         split = [[] if i in whole else self.chunks(t) for i, t in enumerate(texts)]
-        self._learn(set().union(*split).difference(self))
-        return [whole[i] if i in whole else b"".join(map(self.__getitem__, chunks)) for i, chunks in enumerate(split)]
+        known = [list(map(self.get, chunks)) for chunks in split]
+        self._learn({c for chunks, ids in zip(split, known) if None in ids for c, found in zip(chunks, ids) if found is None})
+        for chunks, ids in zip(split, known):
+            if None in ids:
+                ids[:] = [self[c] if found is None else found for c, found in zip(chunks, ids)]
+        return [whole[i] if i in whole else b"".join(ids) for i, ids in enumerate(known)]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer: str) -> TextEncoder:
+    """A worker's encoder, with the chunks it has learned in earlier tasks."""
+    return TextEncoder(tokenizer)
 
 
 def write_tokens(
@@ -218,7 +229,7 @@ def write_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids, ends, parts, size = TextEncoder(shared.value), [], [], [], 0
+        encoder, ids, ends, parts, size = text_encoder(shared.value), [], [], [], 0
 
         def file() -> pa.RecordBatch:
             tokens = np.frombuffer(b"".join(parts), "<u4").astype(np.uint16 if bits <= 16 else np.uint32)
