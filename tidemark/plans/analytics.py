@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import WHITESPACE_CHARS, strip_whitespace
-from tidemark.operators import postings, sessions, tracking
+from tidemark.operators import attribution, postings, sessions, tracking
 from tidemark.operators.classify import predict_category
 from tidemark.operators.components import linked_groups
 from tidemark.plans import job
@@ -208,3 +208,15 @@ def late_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per user, split by more than thirty minutes of inactivity."""
     return sessions.user_sessions(_tracking(spark, tables_dir))
+
+
+@job
+def attribute_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversion credited to the click that led to it."""
+    return attribution.attribute_conversions(_tracking(spark, tables_dir))
+
+
+@job
+def enrich_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tracking event with the posting as it stood at that time."""
+    return attribution.enrich_events(_tracking(spark, tables_dir), read_table(spark, tables_dir, "change_log"))

@@ -20,7 +20,7 @@ from tidemark.plans import job
 from tidemark.operators.ordinal import materialize
 from tidemark.session import new_run_dir
 from tidemark.sinks.files import AppendTable, OffsetStore, write_lines
-from tidemark.sources.lines import header_names, parse_pipe_lines
+from tidemark.sources.lines import header_names, parse_pipe_lines, parse_quoted_lines
 from tidemark.sources.tables import at_snapshot, read_table
 from tidemark.specs import (
     POSTING_FILE_COLUMNS,
@@ -115,9 +115,13 @@ def load_postings(spark: SparkSession, export: DataFrame, table: AppendTable, of
 
 
 def load_tracking(spark: SparkSession, lines: DataFrame, table: AppendTable, offsets: OffsetStore,
-                  repaired_path: str | None = None, max_rows: int | None = None) -> DataFrame:
+                  repaired_path: str | None = None, max_rows: int | None = None, rejects_path: str | None = None) -> DataFrame:
     """Repair, parse and load pending tracking lines; return the appended rows.
 
+    Lines that can't be loaded faithfully are padded or cut; with
+    ``rejects_path`` they are kept there too, raw and with a reason. A retried
+    load replaces its own rejects.
+
     Every loaded line gets a key derived from the file name and its position,
     so a retried load reproduces its keys. ``max_rows`` bounds one load (the
     rest waits for the next run, which resumes from the recorded offset).
@@ -140,11 +144,29 @@ def load_tracking(spark: SparkSession, lines: DataFrame, table: AppendTable, off
         line_key(F.lit(TRACKING_FILE), F.col("line_no") - 1).alias("uuid"), *TRACKING_FIELDS,
         F.date_format(F.localtimestamp(), ISO_FORMAT).alias("updated_at"),
     )
+    if rejects_path:
+        rejects = faulty_lines(lines, names, n)
+        if max_rows is not None:
+            rejects = rejects.where(position < F.lit(n + max_rows))
+        rejects.withColumn("_load", F.lit(load_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "_load"
+        ).parquet(rejects_path)
     table.append(rows, load_id)
     offsets.record(TRACKING_FILE, next_offset(pending.select((F.col("line_no") - 1).alias("p")), "p", n))
     return table.load_rows(load_id)
 
 
+def faulty_lines(lines: DataFrame, names: list[str], first: int) -> DataFrame:
+    """Raw tracking lines from position ``first`` on that don't load faithfully, with the reason."""
+    pending = lines.where((F.col("line_no") >= 1) & (F.col("line_no") > F.lit(first))).select("line_no", "line", F.col("line").alias("repaired"))
+    fields = clean.repair_lines(pending, "repaired").withColumn("fields", F.split("repaired", r"\|", -1))
+    key = F.get("fields", F.lit(names.index("create_time"))) if "create_time" in names else F.lit(None).cast("string")
+    count = F.coalesce(F.size("fields"), F.lit(0))
+    rules = [("short", count < len(names)), ("long", count > len(names)), ("null_key", F.col("create_time").isNull())]
+    judged = clean.split_rejects(clean.clean_fields(fields.withColumn("create_time", key), ["create_time"]), rules)
+    return judged.where(~F.col("accepted")).select("line_no", "reason", "line")
+
+
 def postings_table(spark: SparkSession, tables_dir: str, run: str) -> AppendTable:
     source = at_snapshot(read_table(spark, tables_dir, "posting_snapshots")).select(*POSTING_SOURCE_COLUMNS)
     return AppendTable(spark, f"{run}/search_by_jobid", POSTING_SOURCE_COLUMNS, base=source)
@@ -284,6 +306,22 @@ def ingest_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_tracking(spark, read_table(spark, tables_dir, "tracking_lines"), table, offsets, repaired_path=f"{run}/{TRACKING_FILE}")
 
 
+@job
+def tracking_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the tracking export and return the lines that could not be loaded faithfully."""
+    run = new_run_dir(spark, "tracking_load_rejects")
+    offsets = OffsetStore(spark, f"{run}/offsets", initial=read_table(spark, tables_dir, "load_offsets"))
+    table = tracking_table(spark, tables_dir, run)
+    load_tracking(spark, read_table(spark, tables_dir, "tracking_lines"), table, offsets, rejects_path=f"{run}/rejects")
+    return spark.read.schema("line_no bigint, reason string, line string").parquet(f"{run}/rejects")
+
+
+@job
+def recover_tracking_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw tracking export with every value in its own column, commas inside values kept."""
+    return parse_quoted_lines(read_table(spark, tables_dir, "tracking_lines"), TRACKING_FIELDS, joined="ua")
+
+
 @job
 def ingest_tracking_resume(spark: SparkSession, tables_dir: str, chunks: int = 3) -> DataFrame:
     """Load the tracking export in bounded runs, one of which stops between its

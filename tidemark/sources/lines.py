@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import strip_whitespace
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -82,3 +83,30 @@ def scan_pipe_file(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     )
     return normalize_header(df)
+
+
+def parse_quoted_lines(lines: DataFrame, names: list[str], joined: str) -> DataFrame:
+    """Split raw data lines (line_no >= 1) at the commas outside quotes, every value in its own column.
+
+    A line may be quoted as a whole, and end in ';'. The column ``joined`` may
+    hold unquoted commas: it takes all surplus fields. Lines with too few
+    fields are cut off and left out. Values are stripped, empty ones NULL.
+    """
+    line, inner = F.col("line"), F.col("line").substr(F.lit(2), F.length("line") - 2)
+    ends = lambda c: F.rtrim(c, F.lit(";"))
+    whole = line.startswith('"') & line.endswith('"') & (F.length(line) >= 2) & ~F.replace(inner, F.lit('""'), F.lit("")).contains('"')
+    rows = lines.where("line_no >= 1").select("line_no", ends(strip_whitespace("line")).alias("line"))
+    rows = rows.withColumn("line", F.when(whole, ends(F.replace(inner, F.lit('""'), F.lit('"')))).otherwise(line))
+
+    # Between quotes at even places lies what is outside of them. A line holds no line break, so that marks the splits.
+    outside = F.transform(F.split("line", '"', -1), lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit("\n"))).otherwise(part))
+    quoted = lambda f: f.startswith('"') & f.endswith('"')
+    fields = F.transform(
+        F.split(F.array_join(outside, '"'), "\n", -1),
+        lambda f: F.when(quoted(f), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f),
+    )
+    rows = rows.select("line_no", fields.alias("fields")).where(F.size("fields") >= len(names))
+    at, surplus = names.index(joined), F.size("fields") - len(names)
+    value = {name: F.get("fields", F.lit(i) if i < at else surplus + i) for i, name in enumerate(names)}
+    value[joined] = F.array_join(F.slice("fields", F.lit(at + 1), surplus + 1), ",")
+    return rows.select("line_no", *(F.nullif(strip_whitespace(v), F.lit("")).alias(name) for name, v in value.items()))
