@@ -313,7 +313,7 @@ def tracking_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     offsets = OffsetStore(spark, f"{run}/offsets", initial=read_table(spark, tables_dir, "load_offsets"))
     table = tracking_table(spark, tables_dir, run)
     load_tracking(spark, read_table(spark, tables_dir, "tracking_lines"), table, offsets, rejects_path=f"{run}/rejects")
-    return spark.read.schema("line_no bigint, reason string, line string").parquet(f"{run}/rejects")
+    return spark.read.schema("line_no bigint, reason string, line string").parquet(f"{run}/rejects").drop("_load")
 
 
 @job
