@@ -73,7 +73,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ]
     # Weak parts matter only in a text that could hold both an identifier and a secret.
     login = text.rlike(LOGIN_HINT)
-    identifier, secret = text.rlike(HINTS["access"]) | login, text.rlike(KEY_HINT) | text.rlike(HINTS["assign"])
+    identifier = text.rlike(HINTS["access"]) | login
+    secret = text.rlike(KEY_HINT) | text.rlike(HINTS["assign"]) | text.rlike(HINTS["hex"])
     weak = F.concat(*(parts(text, n, pattern) for n, (_, pattern) in enumerate(WEAK, len(BASE))))
     found.append(F.when(identifier & secret, weak).otherwise(nothing))
 
