@@ -7,13 +7,16 @@ same side or both near the limit, so every side also receives the other
 side's fingerprints near the limit as guests, and no pair is lost.
 
 A tree over a bounded sample deals all distinct fingerprints to shards. Each
-shard goes on splitting in memory and compares what is left directly. Copies
+shard goes on splitting in memory and compares what is left directly. A shard
+with many guests deals them over several groups, each with all of the shard's
+own fingerprints, so that no task holds them all. Copies
 share a fingerprint and count once, and a dense group hands on a few links a
 member, never all its pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +33,8 @@ from tidemark.operators.ordinal import materialize
 SEED = 42
 SHARD_ROWS = 4096
 SAMPLE_ROWS = 1 << 16
+# A shard with more guests than this many times its usual size is compared in several groups.
+GUESTS_PER_ROW = 4
 COMPARED_AT_ONCE = 1 << 20
 LEAF_ROWS = 256
 TRIED_POINTS = 6
@@ -120,6 +125,25 @@ def shards_of(tree, prints: np.ndarray, radius: int) -> Iterator[tuple[int, np.n
             waiting.extend((child, *side) for child, side in zip(node[1:], sides))
 
 
+def group_counts(tree, sample: np.ndarray, total: int, radius: int, shard_rows: int = SHARD_ROWS) -> dict[int, int]:
+    """Over how many groups each shard deals its guests, for ``total`` fingerprints like the sample."""
+    scale = total / max(1, len(sample))
+    return {
+        shard: max(1, math.ceil(len(guests) * scale / max(GUESTS_PER_ROW * shard_rows, len(own) * scale)))
+        for shard, own, guests in shards_of(tree, sample, radius)
+    }
+
+
+def groups_of(tree, prints: np.ndarray, radius: int, counts: dict[int, int]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Per shard and group the places of the shard's own fingerprints, all of them, and of the group's guests."""
+    spread = (prints * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    for shard, own, guests in shards_of(tree, prints, radius):
+        count = counts.get(shard, 1)
+        group = spread[guests] % np.uint64(count)
+        for number in range(count):
+            yield shard, number, own, guests[group == number]
+
+
 def _links(prints: np.ndarray, own: np.ndarray, every: np.ndarray, radius: int) -> np.ndarray:
     """Links that join whatever pairs within the radius join, as rows of two places; few for a dense group."""
     near = np.bitwise_count(prints[own][:, None] ^ prints[every][None, :]) <= radius
@@ -162,18 +186,20 @@ def near_links(prints: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) ->
     """``src`` and ``dst`` ids of linked fingerprints. ``prints`` has one row a fingerprint: ``id``, ``print``."""
     total = prints.count()
     sample = prints.select("print").orderBy(F.xxhash64("print"), "print").limit(SAMPLE_ROWS).toPandas()["print"]
-    tree = build_tree(sample.to_numpy(np.int64).view(np.uint64), total, radius, shard_rows)
+    sample = sample.to_numpy(np.int64).view(np.uint64)
+    tree = build_tree(sample, total, radius, shard_rows)
+    counts = group_counts(tree, sample, total, radius, shard_rows)
     id_field = prints.schema["id"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("print").to_numpy(zero_copy_only=False).view(np.uint64)
-            for shard, own, guests in shards_of(tree, values, radius):
+            for shard, group, own, guests in groups_of(tree, values, radius, counts):
                 rows = batch.take(pa.array(np.concatenate([own, guests])))
                 guest = np.arange(rows.num_rows) >= len(own)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(rows.num_rows, shard)), pa.array(guest), rows.column("id"), rows.column("print")],
-                    ["shard", "guest", "id", "print"],
+                    [*(pa.array(np.full(rows.num_rows, n)) for n in (shard, group)), pa.array(guest), rows.column("id"), rows.column("print")],
+                    ["shard", "group", "guest", "id", "print"],
                 )
 
     def link(table: pa.Table) -> pa.Table:
@@ -184,10 +210,10 @@ def near_links(prints: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) ->
         ids = table.column("id")
         return pa.table({"src": ids.take(pa.array(links[:, 0])), "dst": ids.take(pa.array(links[:, 1]))})
 
-    dealt_schema = StructType([*StructType.fromDDL("shard long, guest boolean"), id_field, prints.schema["print"]])
+    dealt_schema = StructType([*StructType.fromDDL("shard long, group long, guest boolean"), id_field, prints.schema["print"]])
     dealt = prints.select("id", "print").mapInArrow(deal, dealt_schema)
     ends = StructType([StructField("src", id_field.dataType), StructField("dst", id_field.dataType)])
-    return dealt.groupBy("shard").applyInArrow(link, ends)
+    return dealt.groupBy("shard", "group").applyInArrow(link, ends)
 
 
 def near_duplicates(
