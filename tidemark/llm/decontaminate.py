@@ -3,7 +3,7 @@
 Benchmark texts and documents are normalised alike: A-Z in lower case, words
 are runs of letters, digits and non-ASCII characters. Every window of
 documents looks its hash up in the set; a hit counts only after its words have
-been compared. Everything is built from SQL functions.
+been compared. A set too large to broadcast is joined by hashes alone first. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -57,6 +57,9 @@ def find_contamination(
     # Windows differ in size only for items of fewer words than ``length``.
     sizes = [row["size"] for row in known.select("size").distinct().orderBy("size").collect()] or [length]
     held = known.agg(F.sum(F.octet_length("phrase") + 32 * F.size("items") + 64)).first()[0] or 0
+    if held > BROADCAST_BYTES:
+        return covered_words(shuffled_hits(docs, known, sizes, id_col, text_col))
+
     # Place 0 of every document meets this entry, so that documents without hits stay.
     start = docs.sparkSession.range(1).selectExpr("0 AS size", "0L AS hash", "'' AS phrase", "CAST(array() AS array<string>) AS items")
     known = known.unionByName(start)
@@ -68,9 +71,34 @@ def find_contamination(
     hashed = F.xxhash64(F.slice("hashes", F.greatest("at", F.lit(1)), F.col("run")))
     rows = rows.withColumn("found", F.when(F.col("at") == 0, F.lit(0)).otherwise(hashed))
     same = F.array_join(F.slice("words", F.greatest("at", F.lit(1)), F.col("size")), " ") == F.col("phrase")
-    hits = rows.join(F.broadcast(known) if held <= BROADCAST_BYTES else known, (F.col("found") == F.col("hash")) & same)
+    hits = rows.join(F.broadcast(known), (F.col("found") == F.col("hash")) & same)
     hits = hits.select("row", "id", F.size("words").alias("n_words"), "at", (F.col("at") + F.col("size")).alias("end"), "items")
+    return covered_words(hits)
+
 
+def shuffled_hits(docs: DataFrame, known: DataFrame, sizes: list[int], id_col: str, text_col: str) -> DataFrame:
+    """The hits of a benchmark too large to broadcast, and a row without items for every document that has none.
+
+    Only hashes and places are shuffled for every window. The few that meet a
+    benchmark window go back to their document, where the words are compared.
+    """
+    # Written out once, so that both reads number the rows alike.
+    texts = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    texts = materialize(texts, "numbered-documents").select("id", "row", words(F.col("text")).alias("words"))
+    places = texts.select("row", word_hashes(F.col("words")).alias("hashes"), F.explode(F.array(*map(F.lit, sizes))).alias("size"))
+    places = places.where(F.size("hashes") >= F.col("size"))
+    places = places.select("*", F.explode(F.sequence(F.lit(1), F.size("hashes") - F.col("size") + 1)).alias("at"))
+    places = places.select("row", "size", "at", F.xxhash64(F.slice("hashes", F.col("at"), F.col("size"))).alias("hash"))
+    near = places.join(known, ["size", "hash"]).withColumnRenamed("row", "in_row")
+    same = F.array_join(F.slice("words", F.col("at"), F.col("size")), " ") == F.col("phrase")
+    hits = texts.join(near, (F.col("row") == F.col("in_row")) & same, "left")
+    at, size = F.coalesce("at", F.lit(0)), F.coalesce("size", F.lit(0))
+    items = F.coalesce("items", F.expr("CAST(array() AS array<string>)"))
+    return hits.select("row", "id", F.size("words").alias("n_words"), at.alias("at"), (at + size).alias("end"), items.alias("items"))
+
+
+def covered_words(hits: DataFrame) -> DataFrame:
+    """Per document its words, those inside any hit, and the items hit."""
     # A window adds the words that reach beyond all earlier ones.
     earlier = Window.partitionBy("row").orderBy("at", "end").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.greatest("at", F.coalesce(F.max("end").over(earlier), F.lit(0)))
