@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontaminate, language, line_dedup, quality, secrets, simhash, token_store, topk, warc
+from tidemark.llm import bpe, collocations, decontaminate, language, line_dedup, quality, secrets, simhash, token_store, topk, warc
 from tidemark.llm.frames import text_table
 from tidemark.session import new_run_dir
 
@@ -109,3 +109,8 @@ def quality_graded(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.train(quality.rated_sample(docs, labels))
     selected = (F.col("top_chance") >= quality.LEAST_CHANCE).alias("selected")
     return quality.grade(docs, model).select(F.col("id").alias("doc_id"), "expected_grade", "top_chance", selected)
+
+
+def phrases_mined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best, with all counts behind their scores."""
+    return collocations.collocations(text_table(spark, tables_dir, "documents"), longest=4, least=30, inside_percent=80, top=2000)
