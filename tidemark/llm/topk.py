@@ -14,7 +14,7 @@ task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +29,18 @@ QUERY_ROWS = 8_192
 ESSENTIAL_SHARE = 0.6
 
 
-def integer_vectors(rows: DataFrame, id_col: str, vector_col: str, factor: int) -> DataFrame:
-    """``id`` and ``v``: floor(factor * component) as long. Vectors that are null or hold null, NaN or infinity are left out."""
+def integer_vectors(rows: DataFrame, id_col: str, vector_col: str, factor: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``id`` and ``v``: floor(factor * component) as long, then the columns ``keep``.
+
+    Vectors that are null or hold null, NaN or infinity are left out.
+    """
     v = F.col(vector_col).cast("array<double>")
     sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     whole = F.transform(v, lambda x: F.floor(x * F.lit(float(factor))))
-    return rows.where(v.isNotNull() & F.col(id_col).isNotNull() & sound).select(F.col(id_col).alias("id"), whole.alias("v"))
+    return rows.where(v.isNotNull() & F.col(id_col).isNotNull() & sound).select(F.col(id_col).alias("id"), whole.alias("v"), *keep)
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
+def component_rows(table: pa.Table) -> np.ndarray:
     """The vectors as rows of int64, shorter ones filled up with zeros, which add nothing to a score."""
     vectors = table.column("v").combine_chunks()
     lengths = np.diff(vectors.offsets.to_numpy()) if len(vectors) else np.zeros(0, np.int64)
@@ -113,7 +116,7 @@ def top_k(
         found: dict[str, list] = {"query_id": [], "id": [], "score": []}
         if asked.num_rows and known.num_rows:
             ids, query_ids = known.column("id").to_numpy(), asked.column("id").to_numpy()
-            for query, (places, scores) in zip(query_ids.tolist(), best_of_shard(_matrix(asked), query_ids, _matrix(known), ids, k)):
+            for query, (places, scores) in zip(query_ids.tolist(), best_of_shard(component_rows(asked), query_ids, component_rows(known), ids, k)):
                 found["query_id"] += [query] * len(places)
                 found["id"] += ids[places].tolist()
                 found["score"] += scores.tolist()
