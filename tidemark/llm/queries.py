@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, collocations, decontaminate, language, line_dedup, quality, secrets, simhash, token_store, topk, warc
+from tidemark.llm import bpe, collocations, decontaminate, language, line_dedup, main_text, quality, secrets, simhash, token_store, topk, warc
 from tidemark.llm.frames import text_table
 from tidemark.session import new_run_dir
 
@@ -114,3 +114,9 @@ def quality_graded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrases_mined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words hold together best, with all counts behind their scores."""
     return collocations.collocations(text_table(spark, tables_dir, "documents"), longest=4, least=30, inside_percent=80, top=2000)
+
+
+def main_texts_extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page without menus, adverts and whatever else surrounds it."""
+    found = main_text.extract_main_text(text_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", "n_chars")
