@@ -9,6 +9,7 @@ import uuid
 from tidemark.functions.numbers import lenient_float
 from tidemark.functions.text import fold_case_accents
 from tidemark.functions.times import parse_event_time
+from tidemark.operators.changelog import profile
 from tidemark.operators.decode import quarantine_reasons
 from tidemark.operators.history import job_history
 from tidemark.session import work_root
@@ -51,6 +52,16 @@ def test_bad_records_stop_nothing(spark):
     assert history == {"1": (1, True), "5": (1, False)}
 
 
+def test_values_that_close_their_own_object_are_malformed(spark):
+    good = change("1", title="good")
+    endings = ["", "  \n", ',"x":{}', "} trailing", "] trailing", ",{}", "}{", ',"x":[{}', '],"x":[{}', " x"]
+    records = log(spark, [(0, n, good + end) for n, end in enumerate(endings)] + [(0, 90, "[" + good + "]"), (0, 91, "null"), (0, 92, "")])
+    bad = {r.offset: r.reason for r in quarantine_reasons(records, [POSTINGS]).collect()}
+    assert bad == dict.fromkeys([*range(2, len(endings)), 90, 91, 92], "malformed")
+    counts = profile(records).first()
+    assert (counts.malformed, counts.c) == (len(endings) + 1, 2)
+
+
 def test_the_earliest_event_is_served_however_it_arrives(spark):
     records = [(0, 400, change("1", title="late", minor_category="a")), (1, 350, change("1", title="early", minor_category="b"))]
     for batches in ([records], [records[:1], records[1:]], [records[1:], records[:1]]):

@@ -28,6 +28,22 @@ def value_text(value: Column | str) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def wrapped_text(value: Column | str) -> Column:
+    """A message value as the only member, ``envelope``, of a JSON object."""
+    return F.concat(F.lit(WRAP), value_text(value), F.lit("}"))
+
+
+def is_one_json_value(value: Column | str) -> Column:
+    """True when a message value is a single JSON value; NULL or false when anything follows or precedes it.
+
+    JSON parsers stop behind the first complete value. Inside an array, a
+    second member or a closed brace is an error or counts as another element.
+    Only a text that closes the array itself gets past, and that one fails
+    when parsed as the member of an object (``parse_envelope``).
+    """
+    return F.json_array_length(F.concat(F.lit("["), value_text(value), F.lit("]"))) == 1
+
+
 def is_json_object(wrapped: Column) -> Column:
     """True when a text wrapped by ``parse_envelope`` is one JSON object and nothing else."""
     strict = F.from_json(wrapped, "envelope MAP<STRING, STRING>", {k: v for k, v in PARSER_OPTIONS.items() if k.startswith("allow")})
@@ -53,15 +69,15 @@ def parse_envelope(value: Column | str, spec: EntitySpec, after_columns: list[st
     """Parse a message value into ``envelope.payload`` with op, ts_ms, before key and after columns.
 
     The parser stops after the first value of a text, so the text is parsed as
-    the member of a wrapping object: anything behind it is then an error.
+    the member of a wrapping object: most text behind it is then an error, and
+    ``is_one_json_value`` finds the rest.
 
     Member names match case-sensitively. A payload or after member that is not
     an object comes back as NULL while the rest of the record is kept. When
     any part fails to parse, ``_corrupt`` holds the wrapped text, so the rare
     failed records can be examined further without keeping every text.
     """
-    wrapped = F.concat(F.lit(WRAP), value_text(value), F.lit("}"))
-    return F.from_json(wrapped, envelope_schema(spec, after_columns), PARSER_OPTIONS)
+    return F.from_json(wrapped_text(value), envelope_schema(spec, after_columns), PARSER_OPTIONS)
 
 
 def row_struct(spec: EntitySpec) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.envelope import value_text
+from tidemark.functions.envelope import is_one_json_value, wrapped_text
 
 # Offsets are checked for gaps in fixed-size blocks, so no single task
 # ever holds more than this many offsets of one partition.
@@ -31,16 +31,16 @@ def compact(log: DataFrame) -> DataFrame:
 def record_class(value_col: str = "value") -> tuple:
     """(is_tombstone, is_malformed, op) of a record value.
 
-    A value is well formed when, read as UTF-8, it is a JSON object whose
-    ``payload`` member is an object whose ``op`` member is a JSON string.
+    A value is well formed when, read as UTF-8, it is one JSON object and nothing
+    else, whose ``payload`` member is an object whose ``op`` member is a JSON string.
     """
-    parsed = F.try_parse_json(value_text(value_col))
-    payload = F.try_variant_get(parsed, "$.payload", "map<string,variant>")
+    parsed = F.try_parse_json(wrapped_text(value_col))
+    payload = F.try_variant_get(parsed, "$.envelope.payload", "map<string,variant>")
     op_variant = F.try_element_at(payload, F.lit("op"))
     op_is_text = F.coalesce(F.schema_of_variant(op_variant) == F.lit("STRING"), F.lit(False))
     op_text = F.when(op_is_text, F.try_variant_get(op_variant, "$", "string"))
     tombstone = F.col(value_col).isNull()
-    well_formed = payload.isNotNull() & op_is_text
+    well_formed = payload.isNotNull() & op_is_text & F.coalesce(is_one_json_value(value_col), F.lit(False))
     return tombstone, ~tombstone & ~well_formed, op_text
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.envelope import CORRUPT_COLUMN, is_json_object, parse_envelope
+from tidemark.functions.envelope import CORRUPT_COLUMN, is_json_object, is_one_json_value, parse_envelope
 from tidemark.functions.numbers import lenient_float
 from tidemark.operators.checks import too_wide_columns
 from tidemark.specs import EntitySpec
@@ -28,11 +28,13 @@ def parsed_changes(log: DataFrame, spec: EntitySpec, extra: list[str] | None = N
     # instead of once per filtered or projected field.
     parsed = records.select(
         "partition", "offset", "timestamp", *extra, F.col("value").isNull().alias("_tombstone"),
+        F.coalesce(is_one_json_value("value"), F.lit(False)).alias("_single"),
         F.explode(F.array(parse_envelope("value", spec))).alias("_env"),
     )
     payload = F.col("_env.envelope.payload")
     failed_text = F.col(f"_env.{CORRUPT_COLUMN}")
-    malformed = failed_text.isNotNull() & ~is_json_object(failed_text)
+    is_object = F.when(failed_text.isNull(), F.col("_env.envelope").isNotNull()).otherwise(is_json_object(failed_text))
+    malformed = ~F.col("_single") | ~is_object
     after = F.when(~malformed, payload.getField("after"))
     op = payload.getField("op")
     deletes = (op == F.lit("d")) & payload.getField("before").getField(spec.key).isNotNull()
