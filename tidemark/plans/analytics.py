@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from tidemark.functions.text import WHITESPACE_CHARS, strip_whitespace
 from tidemark.operators import attribution, postings, sessions, tracking
 from tidemark.operators.classify import predict_category
 from tidemark.operators.components import linked_groups
+from tidemark.operators.ordinal import materialize
 from tidemark.plans import job
-from tidemark.sinks.jdbc import append_jdbc, read_jdbc
+from tidemark.sinks.jdbc import Database, embedded_database
 from tidemark.sources.tables import at_snapshot, read_table
-from tidemark.specs import POSTING_SERVING_COLUMNS, TRACKING_FIELDS
+from tidemark.specs import POSTING_SERVING_COLUMNS, POSTINGS, TRACKING_FIELDS
 
 log = logging.getLogger("tidemark.analytics")
 
@@ -92,17 +93,16 @@ def predict_minor_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def export_served_jobs_db(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "SEARCH_BY_JOBID",
-                          user: str | None = None, password: str | None = None) -> DataFrame:
-    """Append served postings to a database table over JDBC and read the table back.
+def export_served_jobs_db(spark: SparkSession, tables_dir: str, database: Database | None = None, table: str = "SEARCH_BY_JOBID") -> DataFrame:
+    """Append served postings to a database table over JDBC and read the table back over several connections.
 
-    Without a URL an embedded in-process Derby database is used.
+    Without a database an embedded in-process one is used.
     """
-    url = url or f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex[:8]};create=true"
     served = _served(spark, tables_dir).select(*POSTING_SERVING_COLUMNS, "updated_at")
-    append_jdbc(served, url, table, user, password)
-    back = read_jdbc(spark, url, table, user, password)
-    return back.toDF(*[c.lower() for c in back.columns])
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        target.append(served, table, column_types=f"job_id VARCHAR({2 * POSTINGS.widths['job_id']})")
+        back = target.read(spark, table, key='"job_id"')
+        return materialize(back.toDF(*[c.lower() for c in back.columns]), "exported")
 
 
 # -- tracking analytics --------------------------------------------------------------------

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import lenient_float
 from tidemark.functions.times import parse_event_time
-from tidemark.operators.decode import parsed_changes
+from tidemark.operators.decode import accepted_rows, parsed_changes, rejected_rows
 from tidemark.operators.keyed import last_by
+from tidemark.operators.ordinal import materialize
 from tidemark.operators.tracking import event_type
 from tidemark.plans import job
 from tidemark.session import new_run_dir
+from tidemark.sinks.jdbc import Database, embedded_database
 from tidemark.sinks.log import land_segments
 from tidemark.sources.changes import read_change_log, stream_change_log
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import at_snapshot, read_table
 from tidemark.specs import POSTINGS, TRACKING, EntitySpec
+from tidemark.streaming.database import DatabaseTable, database_writer
 from tidemark.streaming.serving import (
     InterruptedRun,
     ServingTable,
@@ -98,6 +104,40 @@ def run_with_restart(spark: SparkSession, tables_dir: str, run: str) -> tuple[Se
     return table, interrupted
 
 
+@job
+def serve_changes_db(spark: SparkSession, tables_dir: str, database: Database | None = None) -> DataFrame:
+    """Stream posting and tracking changes into the tables of a serving database; the postings read back.
+
+    One pass over the log fills both tables. Without a database an embedded in-process one is used.
+    """
+    run = new_run_dir(spark, "serve_changes_db")
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        postings, events = (DatabaseTable(spark, target, spec) for spec in (POSTINGS, TRACKING))
+        postings.load(read_table(spark, tables_dir, "served_jobs"))
+        checkpoint = f"{run}/checkpoint"
+        run_to_end(stream_change_log(spark, _log_path(tables_dir)), database_writer([postings, events], f"{run}/rejects", checkpoint), checkpoint)
+        return materialize(postings.rows(), "served-postings")
+
+
+@job
+def resync_serving_db(spark: SparkSession, tables_dir: str, database: Database | None = None) -> DataFrame:
+    """Bring the postings table of the serving database in line with the current source table.
+
+    The stream never applies updates or deletes; this does. Source rows too
+    wide for the table are quarantined with a reason and leave its row alone.
+    """
+    run = new_run_dir(spark, "resync_serving_db")
+    source = at_snapshot(read_table(spark, tables_dir, "posting_snapshots"), "latest")
+    columns = [lenient_float(c).alias(c) if c in POSTINGS.float_columns else F.col(c) for c in POSTINGS.serving_columns]
+    typed = source.select(*columns)
+    rejected_rows(typed, POSTINGS).select("job_id", "reason").write.mode("errorifexists").parquet(f"{run}/rejects")
+    with nullcontext(database) if database else embedded_database(spark) as target:
+        postings = DatabaseTable(spark, target, POSTINGS)
+        postings.load(read_table(spark, tables_dir, "served_jobs"))
+        postings.resync(accepted_rows(typed, POSTINGS), source.select("job_id"))
+        return materialize(postings.rows(), "resynced-postings")
+
+
 @job
 def serve_jobs_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop the posting stream after a written but uncommitted batch, then restart from its checkpoint."""

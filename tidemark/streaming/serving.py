@@ -74,6 +74,15 @@ def _others(df: DataFrame, writer: str, batch: int) -> DataFrame:
     return df.where(~((F.col("_writer") == F.lit(writer)) & (F.col("_batch") == F.lit(batch))))
 
 
+def quarantined(parsed: DataFrame, decoded: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Records of a batch that can't be served, with the reason: undecodable ones and too wide rows."""
+    too_wide = rejected_rows(decoded, spec).select(F.lit(spec.topic).alias("topic"), "partition", "offset", spec.key, "reason")
+    undecodable = parsed.where(F.col("reason").isNotNull()).select(
+        F.lit(spec.topic).alias("topic"), "partition", "offset", F.lit(None).cast("string").alias(spec.key), "reason"
+    )
+    return too_wide.unionByName(undecodable).dropDuplicates(["topic", "partition", "offset"])
+
+
 @dataclass
 class ServingTable:
     """A keyed serving table rooted at ``path`` with an optional base table."""
@@ -153,6 +162,12 @@ class ServingTable:
         _write_partition(metrics, self.metrics_path, writer, batch)
         log.info("[batch %s] seen=%s written=%s rejected=%s", batch, seen, written, rejected)
 
+    def write_rejects(self, rejects: DataFrame, writer: str, batch: int) -> int:
+        """Store a batch's quarantined records; returns how many."""
+        counted = Observation(f"rejected_{writer}_{batch}_{self.spec.table}")
+        _write_partition(rejects.observe(counted, F.count(F.lit(1)).alias("n")), self.rejects_path, writer, batch)
+        return counted.get.get("n", 0)
+
     def write_first_wins(self, records: DataFrame, writer: str, batch: int, count_column: str | None = None) -> None:
         """Serve the first accepted row of each key found in ``records``.
 
@@ -191,14 +206,8 @@ class ServingTable:
                 replaced = held.join(mine.select(spec.key), spec.key, "left_semi").select(F.col("_category").alias(count_column), F.lit(-1).alias("n"))
                 counts = added.unionByName(replaced).groupBy(count_column).agg(F.sum("n").alias("job_count"))
                 _write_partition(counts, self.counts_path, writer, batch)
-            too_wide = rejected_rows(decoded, spec).select(F.lit(spec.topic).alias("topic"), "partition", "offset", spec.key, "reason")
-            undecodable = parsed.where(F.col("reason").isNotNull()).select(
-                F.lit(spec.topic).alias("topic"), "partition", "offset", F.lit(None).cast("string").alias(spec.key), "reason"
-            )
-            rejects = too_wide.unionByName(undecodable).dropDuplicates(["topic", "partition", "offset"])
-            rejected = Observation(f"rejected_{writer}_{batch}")
-            _write_partition(rejects.observe(rejected, F.count(F.lit(1)).alias("n")), self.rejects_path, writer, batch)
-            self._record_batch(writer, batch, seen, written.get.get("n", 0), rejected.get.get("n", 0), written_at)
+            rejected = self.write_rejects(quarantined(parsed, decoded, spec), writer, batch)
+            self._record_batch(writer, batch, seen, written.get.get("n", 0), rejected, written_at)
         finally:
             parsed.unpersist()
             if cached is not None:
