@@ -58,6 +58,7 @@ def envelope_schema(spec: EntitySpec, after_columns: list[str] | None = None) ->
     payload = StructType([
         StructField("op", StringType()),
         StructField("ts_ms", StringType()),
+        StructField("source", StructType([StructField("ts_ms", StringType())])),
         StructField("before", before),
         StructField("after", after),
     ])
@@ -91,6 +92,12 @@ def row_struct(spec: EntitySpec) -> Column:
     return F.struct(*fields)
 
 
+def key_value(key: Column | str, name: str) -> Column:
+    """The member ``name`` of a JSON message key, at the top level or under ``payload``; NULL if it has none."""
+    text = value_text(key)
+    return F.coalesce(F.get_json_object(text, f"$.payload.{name}"), F.get_json_object(text, f"$.{name}"))
+
+
 def key_json(spec: EntitySpec) -> Column:
     """Message key: ``{"payload": {<key>: value}}`` as UTF-8 bytes."""
     return F.to_json(F.struct(F.struct(F.col(spec.key)).alias("payload"))).cast("binary")

@@ -14,9 +14,10 @@ from tidemark.specs import EntitySpec
 def parsed_changes(log: DataFrame, spec: EntitySpec, extra: list[str] | None = None) -> DataFrame:
     """Records of the entity's topic with the envelope parsed once, and a reject reason.
 
-    Columns: partition, offset, timestamp, op, ts_ms, before_key, after (a
-    struct of the serving columns, NULL unless ``payload.after`` is an
-    object), reason, plus ``extra`` record columns. ``reason`` is NULL for
+    Columns: partition, offset, timestamp, op, ts_ms, source_ms (when the row
+    changed in the source database), before_key, after (a struct of the
+    serving columns, NULL unless ``payload.after`` is an object), reason, plus
+    ``extra`` record columns. ``reason`` is NULL for
     records that decode to a row or are deletes, else the first of
     'tombstone', 'malformed' (not a JSON object), 'no_payload', 'no_after',
     'null_key'. The JSON-object test only runs for records that did not parse cleanly.
@@ -37,6 +38,7 @@ def parsed_changes(log: DataFrame, spec: EntitySpec, extra: list[str] | None = N
     malformed = ~F.col("_single") | ~is_object
     after = F.when(~malformed, payload.getField("after"))
     op = payload.getField("op")
+    source_ms = payload.getField("source").getField("ts_ms")
     deletes = (op == F.lit("d")) & payload.getField("before").getField(spec.key).isNotNull()
     reason = (
         F.when(F.col("_tombstone"), F.lit("tombstone"))
@@ -49,6 +51,7 @@ def parsed_changes(log: DataFrame, spec: EntitySpec, extra: list[str] | None = N
         "partition", "offset", "timestamp", *extra,
         op.alias("op"),
         payload.getField("ts_ms").try_cast("long").alias("ts_ms"),
+        F.when(source_ms.rlike("^-?[0-9]+$"), source_ms.try_cast("long")).alias("source_ms"),
         payload.getField("before").getField(spec.key).alias("before_key"),
         after.alias("after"),
         reason.alias("reason"),
@@ -65,8 +68,8 @@ def typed_columns(spec: EntitySpec) -> list[Column]:
 
 
 def rows_from_parsed(parsed: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Decoded rows (``partition, offset, ts_ms, op`` and serving columns) of parsed records."""
-    rows = parsed.where(F.col("after").isNotNull()).select("partition", "offset", "ts_ms", "op", *typed_columns(spec))
+    """Decoded rows (``partition, offset, ts_ms, source_ms, op`` and serving columns) of parsed records."""
+    rows = parsed.where(F.col("after").isNotNull()).select("partition", "offset", "ts_ms", "source_ms", "op", *typed_columns(spec))
     return rows.where(F.col(spec.key).isNotNull())
 
 

@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.envelope import key_value
 from tidemark.operators import capture, changelog, decode, history
 from tidemark.operators.keyed import first_by
 from tidemark.operators.postings import category_dashboard
 from tidemark.plans import job
 from tidemark.session import new_run_dir
-from tidemark.sinks.log import publish
+from tidemark.sinks.log import AppendedLog, publish
 from tidemark.sources.tables import at_snapshot, read_table
 from tidemark.specs import POSTINGS, SOURCE_SCHEMA, TOPIC_PREFIX, TRACKING, EntitySpec
 from tidemark.streaming.serving import ServingTable, writer_id
@@ -77,6 +78,15 @@ def publish_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
+def append_to_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New posting changes appended to the existing change log, continuing its offsets; the appended records."""
+    log = AppendedLog(spark, f"{new_run_dir(spark, 'append_to_change_log')}/log", _change_log(spark, tables_dir))
+    records = encoded_records(posting_changes(spark, tables_dir), POSTINGS).select("topic", "key", "value")
+    added = log.append(records, run="postings", key_name=POSTINGS.key)
+    return added.select(key_value("key", POSTINGS.key).alias(POSTINGS.key), "key", "value", "topic", "partition", "offset", "timestamp")
+
+
 @job
 def publish_tracking_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tracking source row published as a snapshot event."""

@@ -69,6 +69,15 @@ def serve_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.rows()
 
 
+@job
+def served_jobs_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch of the posting stream, how far its writes lag behind the changes in the source database."""
+    run = new_run_dir(spark, "served_jobs_freshness")
+    table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
+    serve_stream(spark, _log_path(tables_dir), table, f"{run}/checkpoint")
+    return table.freshness()
+
+
 @job
 def serve_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream tracking change events into an empty tracking serving table."""

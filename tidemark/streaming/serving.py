@@ -110,7 +110,7 @@ class ServingTable:
 
     def row_schema(self) -> str:
         types = {c: ("float" if c in self.spec.float_columns else "string") for c in self.spec.serving_columns}
-        return ", ".join(f"`{c}` {t}" for c, t in types.items()) + ", `offset` bigint, `partition` int, updated_at timestamp"
+        return ", ".join(f"`{c}` {t}" for c, t in types.items()) + ", `offset` bigint, `partition` int, source_ms bigint, updated_at timestamp"
 
     def written(self) -> DataFrame:
         return _read_parts(self.spark, self.rows_path, self.row_schema())
@@ -122,11 +122,29 @@ class ServingTable:
         a later batch can hold the earlier event of a key.
         """
         cols = [*self.spec.serving_columns, "updated_at"]
-        written = first_by(self.written(), [self.spec.key], [*EVENT_ORDER, "updated_at"], cols[1:])
+        written = self._first_written(cols[1:])
         if self.base is None:
             return written
         return self.base.select(*cols).unionByName(written)
 
+    def _first_written(self, columns: list[str]) -> DataFrame:
+        return first_by(self.written(), [self.spec.key], [*EVENT_ORDER, "updated_at"], columns)
+
+    def freshness(self) -> DataFrame:
+        """Per batch the rows it added to the table and how far they lag behind their changes in the source database.
+
+        Rows whose change tells no source time count in ``rows`` only.
+        """
+        added = self._first_written(["_batch", "source_ms", "updated_at"])
+        batches = added.groupBy(F.col("_batch").alias("batch_id")).agg(
+            F.count("*").alias("rows"), F.min("source_ms").alias("first"), F.max("source_ms").alias("last"), F.max("updated_at").alias("written_at")
+        )
+        lag = lambda since: F.floor((F.unix_micros("written_at") - since * 1000) / 1000).cast("long")
+        return batches.select(
+            "batch_id", "rows", F.timestamp_millis("first").alias("first_source_time"), F.timestamp_millis("last").alias("last_source_time"),
+            "written_at", lag(F.col("last")).alias("min_lag_ms"), lag(F.col("first")).alias("max_lag_ms"),
+        )
+
     def rejects(self) -> DataFrame:
         """Quarantined records, once per (topic, partition, offset)."""
         schema = f"topic string, `partition` int, `offset` bigint, `{self.spec.key}` string, reason string"
@@ -186,7 +204,7 @@ class ServingTable:
                 return
             written_at = self._write_time(self.rows_path, writer, batch)
             decoded = rows_from_parsed(parsed, spec)
-            candidates = first_by(accepted_rows(decoded, spec), [spec.key], EVENT_ORDER, [*spec.serving_columns[1:], *EVENT_ORDER])
+            candidates = first_by(accepted_rows(decoded, spec), [spec.key], EVENT_ORDER, [*spec.serving_columns[1:], *EVENT_ORDER, "source_ms"])
             candidates = cached = candidates.persist()
             if self.base is not None:
                 candidates = candidates.join(stored_matching(self.base, candidates, spec.key), spec.key, "left_anti")
@@ -195,7 +213,7 @@ class ServingTable:
             held = held.select(spec.key, F.struct(*EVENT_ORDER).alias("_held"), *([F.col(count_column).alias("_category")] if count_column else []))
             earliest = F.col("_held").isNull() | (F.struct(*EVENT_ORDER) < F.col("_held"))
             new_rows = candidates.join(held, spec.key, "left").where(earliest).select(
-                *spec.serving_columns, *EVENT_ORDER, F.lit(written_at).cast("timestamp").alias("updated_at")
+                *spec.serving_columns, *EVENT_ORDER, "source_ms", F.lit(written_at).cast("timestamp").alias("updated_at")
             )
             written = Observation(f"written_{writer}_{batch}")
             _write_partition(new_rows.observe(written, F.count(F.lit(1)).alias("n")), self.rows_path, writer, batch)
