@@ -6,18 +6,21 @@ inequality two fingerprints within ``radius`` bits of each other lie on the
 same side or both near the limit, so every side also receives the other
 side's fingerprints near the limit as guests, and no pair is lost.
 
-A tree over a bounded sample deals all distinct fingerprints to shards. Each
-shard goes on splitting in memory and compares what is left directly. A shard
-with many guests deals them over several groups, each with all of the shard's
-own fingerprints, so that no task holds them all. Copies
-share a fingerprint and count once, and a dense group hands on a few links a
-member, never all its pairs.
+To deal fingerprints to shards without guests, their 64 bits are cut into one
+part more than ``radius``. Two fingerprints within the radius agree fully in
+at least one part, so a tree over each part, with radius zero, brings them
+together, and every fingerprint is sent once a part whatever the table's size.
+Fingerprints that crowd one value of a part are dealt by the parts of their
+other bits instead. Each shard goes on splitting in memory over all 64 bits and
+compares what is left directly. Copies share a fingerprint and count once, and
+a dense group hands on a few links a member, never all its pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +30,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.llm.frames import as_bytes, bound_batches, without
-from tidemark.operators.components import components
+from tidemark.llm.groups import connected
 from tidemark.operators.ordinal import materialize
 
 SEED = 42
 SHARD_ROWS = 4096
 SAMPLE_ROWS = 1 << 16
-# A shard with more guests than this many times its usual size is compared in several groups.
-GUESTS_PER_ROW = 4
+# A value that this many fingerprints share in one part is dealt by their other bits.
+CROWDED_ROWS = 1 << 15
 COMPARED_AT_ONCE = 1 << 20
 LEAF_ROWS = 256
 TRIED_POINTS = 6
@@ -125,23 +128,52 @@ def shards_of(tree, prints: np.ndarray, radius: int) -> Iterator[tuple[int, np.n
             waiting.extend((child, *side) for child, side in zip(node[1:], sides))
 
 
-def group_counts(tree, sample: np.ndarray, total: int, radius: int, shard_rows: int = SHARD_ROWS) -> dict[int, int]:
-    """Over how many groups each shard deals its guests, for ``total`` fingerprints like the sample."""
-    scale = total / max(1, len(sample))
-    return {
-        shard: max(1, math.ceil(len(guests) * scale / max(GUESTS_PER_ROW * shard_rows, len(own) * scale)))
-        for shard, own, guests in shards_of(tree, sample, radius)
-    }
-
-
-def groups_of(tree, prints: np.ndarray, radius: int, counts: dict[int, int]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Per shard and group the places of the shard's own fingerprints, all of them, and of the group's guests."""
-    spread = (prints * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-    for shard, own, guests in shards_of(tree, prints, radius):
-        count = counts.get(shard, 1)
-        group = spread[guests] % np.uint64(count)
-        for number in range(count):
-            yield shard, number, own, guests[group == number]
+def bit_parts(bits: int, count: int) -> list[np.uint64]:
+    """The set bits of ``bits`` in ``count`` parts of about equal size."""
+    places = [place for place in range(64) if bits >> place & 1]
+    return [np.uint64(sum(1 << place for place in places[i * len(places) // count : (i + 1) * len(places) // count])) for i in range(count)]
+
+
+@dataclass
+class Dealer:
+    """Deals fingerprints to groups so that those equal in the bits of ``mask`` meet."""
+
+    mask: np.uint64
+    tree: object
+    groups: dict[int, int]  # over how many groups each shard is dealt
+    crowded: np.ndarray
+    inner: list[Dealer]
+
+    @classmethod
+    def learn(cls, sample: np.ndarray, total: int, mask: int, radius: int, shard_rows: int, crowded_rows: int) -> Dealer:
+        """A dealer for ``total`` fingerprints like the sample."""
+        values, scale = sample & np.uint64(mask), total / max(1, len(sample))
+        distinct, counts = np.unique(values, return_counts=True)
+        others = ~mask & ((1 << 64) - 1)
+        crowded = distinct[counts * scale > crowded_rows] if others.bit_count() > 4 * (radius + 1) else distinct[:0]
+        inside = np.isin(values, crowded)
+        rest = int(round((~inside).sum() * scale))
+        tree = build_tree(values[~inside], rest, 0, shard_rows)
+        sizes = {shard: len(own) * scale for shard, own, _ in shards_of(tree, values[~inside], 0)}
+        inner = []
+        if len(crowded):
+            part = sample[inside], int(round(inside.sum() * scale))
+            inner = [cls.learn(*part, mask | int(bits), radius, shard_rows, crowded_rows) for bits in bit_parts(others, radius + 1)]
+        return cls(np.uint64(mask), tree, {shard: math.ceil(size / shard_rows) for shard, size in sizes.items()}, crowded, inner)
+
+    def deal(self, prints: np.ndarray, places: np.ndarray) -> Iterator[tuple[tuple[int, ...], np.ndarray]]:
+        """Groups by name, with the places of their fingerprints; each of ``places`` falls into one, or one an inner dealer."""
+        values = prints[places] & self.mask
+        inside = np.isin(values, self.crowded)
+        for number, dealer in enumerate(self.inner if inside.any() else []):
+            for name, found in dealer.deal(prints, places[inside]):
+                yield (number, *name), found
+        places, values = places[~inside], values[~inside]
+        spread = (values * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+        for shard, own, _ in shards_of(self.tree, values, 0):
+            group = spread[own] % np.uint64(max(1, self.groups.get(shard, 1)))
+            for number in np.unique(group).tolist():
+                yield (shard, number), places[own[group == number]]
 
 
 def _links(prints: np.ndarray, own: np.ndarray, every: np.ndarray, radius: int) -> np.ndarray:
@@ -187,33 +219,30 @@ def near_links(prints: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) ->
     total = prints.count()
     sample = prints.select("print").orderBy(F.xxhash64("print"), "print").limit(SAMPLE_ROWS).toPandas()["print"]
     sample = sample.to_numpy(np.int64).view(np.uint64)
-    tree = build_tree(sample, total, radius, shard_rows)
-    counts = group_counts(tree, sample, total, radius, shard_rows)
+    every = (1 << 64) - 1
+    dealers = [Dealer.learn(sample, total, int(part), radius, shard_rows, CROWDED_ROWS) for part in bit_parts(every, radius + 1)]
     id_field = prints.schema["id"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("print").to_numpy(zero_copy_only=False).view(np.uint64)
-            for shard, group, own, guests in groups_of(tree, values, radius, counts):
-                rows = batch.take(pa.array(np.concatenate([own, guests])))
-                guest = np.arange(rows.num_rows) >= len(own)
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(np.full(rows.num_rows, n)) for n in (shard, group)), pa.array(guest), rows.column("id"), rows.column("print")],
-                    ["shard", "group", "guest", "id", "print"],
-                )
+            for part, dealer in enumerate(dealers):
+                found = [(xxhash.xxh3_64_intdigest(repr((part, *name))), places) for name, places in dealer.deal(values, np.arange(len(values)))]
+                group = np.repeat(np.array([name for name, _ in found], np.uint64), [len(places) for _, places in found])
+                rows = batch.take(pa.array(np.concatenate([np.arange(0), *(places for _, places in found)])))
+                yield pa.RecordBatch.from_arrays([pa.array(group.view(np.int64)), rows.column("id"), rows.column("print")], ["group", "id", "print"])
 
     def link(table: pa.Table) -> pa.Table:
         values = table.column("print").to_numpy().view(np.uint64)
-        guest = table.column("guest").to_numpy()
-        links = close_links(values, np.flatnonzero(~guest), np.flatnonzero(guest), radius)
+        links = close_links(values, np.arange(len(values)), np.arange(0), radius)
         links = np.unique(np.sort(links, axis=1), axis=0)
         ids = table.column("id")
         return pa.table({"src": ids.take(pa.array(links[:, 0])), "dst": ids.take(pa.array(links[:, 1]))})
 
-    dealt_schema = StructType([*StructType.fromDDL("shard long, group long, guest boolean"), id_field, prints.schema["print"]])
+    dealt_schema = StructType([StructField("group", LongType()), id_field, prints.schema["print"]])
     dealt = prints.select("id", "print").mapInArrow(deal, dealt_schema)
     ends = StructType([StructField("src", id_field.dataType), StructField("dst", id_field.dataType)])
-    return dealt.groupBy("shard", "group").applyInArrow(link, ends)
+    return dealt.groupBy("group").applyInArrow(link, ends).distinct()
 
 
 def near_duplicates(
@@ -228,7 +257,7 @@ def near_duplicates(
     marked = materialize(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     distinct = materialize(marked.groupBy("print").agg(F.min("id").alias("id")).where(F.col("id").isNotNull()), "distinct-fingerprints")
     links = materialize(near_links(distinct, max_bits), "fingerprint-links")
-    labels = components(links)
+    labels = connected(links)
     reached = distinct.join(labels, distinct["id"] == labels["node"], "left").select(
         "print", F.coalesce("label", "id").alias("component")
     )
