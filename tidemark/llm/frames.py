@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,7 +43,16 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [b"" if text is None else text for text in column.cast(pa.binary()).to_pylist()]
 
 
+def hash_share(id_col: str, share: float) -> Column:
+    """Whether a row falls into a share of all rows, by the full range of its id's hash, so that tiny shares work too."""
+    return F.xxhash64(id_col) <= F.lit(min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63)))
+
+
 def without(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id isn't in ``removed``; rows with a null id stay."""
+    """The rows of ``docs`` whose id isn't in ``removed``; rows with a null id stay.
+
+    The join is the same at every size: ``removed`` grows with ``docs``, so
+    broadcasting it would only work for small tables.
+    """
     ids = removed.select(F.col(id_col).alias("_removed_id")).distinct()
-    return docs.join(ids, docs[id_col] == ids["_removed_id"], "left_anti")
+    return docs.join(ids.hint("merge"), docs[id_col] == ids["_removed_id"], "left_anti")

@@ -177,7 +177,8 @@ def drop_repeated_lines(
     lists = hits.groupBy("id").agg(
         F.collect_list("key").alias("keys"), F.collect_list(F.when(F.col("is_first"), F.col("key"))).alias("firsts")
     )
-    lists = materialize(lists, "dropped-lines")  # written, so that Spark knows its size and picks the join
+    # The lists grow with the documents, so they are never broadcast: every size has the same plan.
+    lists = materialize(lists, "dropped-lines").hint("merge")
 
     names = docs.columns
     places = [f"c{i}" for i in range(len(names))]
