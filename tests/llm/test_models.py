@@ -6,6 +6,7 @@ import math
 import os
 
 from tidemark.llm import language, quality, queries, topk
+from tidemark.llm.frames import hash_share
 
 
 def test_top_k_equals_all_scores(spark):
@@ -45,7 +46,10 @@ def test_quality_of_unseen_documents(spark):
     found = {r["id"]: r for r in quality.grade(docs, model).collect()}
     assert found[1]["top_chance"] > 0.5 > found[2]["top_chance"]
     assert found[1]["expected_grade"] > found[2]["expected_grade"] > found[3]["expected_grade"]
-    assert {r["doc_id"] for r in quality.select_documents(docs, model).collect()} >= {1}
+    graded = {(r["id"], r["top_chance"] >= 0.5) for r in quality.grade(docs, model).collect()}
+    selected = quality.select_documents(docs, model)
+    assert selected.schema.names == docs.schema.names
+    assert {r["doc_id"] for r in selected.collect()} == {i for i, good in graded if good}
 
 
 def test_pipeline_runs_on_odd_tables(spark, odd_dir):
@@ -57,3 +61,9 @@ def test_pipeline_runs_on_odd_tables(spark, odd_dir):
     assert result.columns == [*docs.columns, "ids", "decoded"]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.where("false"), odd_dir).columns == docs.columns
+
+
+def test_tiny_shares_of_huge_tables_select_rows(spark):
+    for rows, share in ((1000, 1.0), (200_000, 0.5), (10**8, 1e-7)):  # a share of 10**-7 is 8,000 of 80 billion rows
+        chosen, expected = spark.range(rows).where(hash_share("id", share)).count(), rows * share
+        assert chosen == rows if share == 1 else abs(chosen - expected) < 5 * expected**0.5

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -25,6 +26,19 @@ def test_codec_equals_the_tokenizers_library(docs, no_docs, tokenizer_dir):
     assert bpe.encode_and_decode(no_docs, file).count() == 0
 
 
+def test_texts_encode_like_the_tokenizers_library(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    library, encoder = Tokenizer.from_str(spec), token_store.TextEncoder(spec)
+    common = [chr(c) for c in range(0x2100) if token_store.COMMON_TEXT(chr(c))]
+    texts = ["".join(f"x{a}{b}y {a}{b} " for b in common) for a in common]  # every pair, between letters and between spaces
+    random.seed(9)
+    odd = [*common, *"\t\n\r  ''", *"漢é½Ⅳ🎉\x85\x1c\u3000\u2028", "<|endoftext|>", "'ll", "ing", " the"]
+    texts += ["".join(random.choices(odd, k=random.randint(0, 30))) for _ in range(5000)]
+    texts += [" \n" * 9000 + "a", "ab" * 20_000, "!" * 9000, "\n" * 3999 + "x", "\n" * 4000]
+    assert [memoryview(ids).cast("I").tolist() for ids in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_wavelet_matrix():
     values = np.random.default_rng(5).integers(0, 37, 999).astype(np.uint16)
     matrix = token_store.WaveletMatrix.build(values, 6)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tidemark.llm.frames import bound_batches
+from tidemark.llm.frames import bound_batches, hash_share
 from tidemark.operators.ordinal import materialize
 
 UNKNOWN = "und"
@@ -92,7 +92,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
     bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
     share = most / max(most, rows.count())
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = rows.where(hash_share("text", share))
 
     def table(lang: list, length: list, entry: list, n: list) -> pa.RecordBatch:
         arrays = [pa.array(lang, pa.string()), pa.array(length, pa.int64()), pa.array(entry, pa.string()), pa.array(n, pa.int64())]

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tidemark.llm.frames import bound_batches, without
+from tidemark.llm.frames import bound_batches, hash_share
 from tidemark.operators.ordinal import materialize
 
 BUCKETS = 1 << 18
@@ -68,6 +68,10 @@ class GradeModel:
         """Chance of a grade above each threshold, a row for each score."""
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scores[:, None], -60, 60)))
 
+    def top_chance(self, scores: np.ndarray) -> np.ndarray:
+        """Chance of the highest grade; certain if there is only one."""
+        return self.above(scores)[:, -1] if len(self.thresholds) else np.ones(len(scores))
+
 
 class WordScores(dict):
     """Maps a word to what it adds to a score."""
@@ -152,10 +156,10 @@ def grade(docs: DataFrame, model: GradeModel, id_col: str = "doc_id", text_col:
         model = shared.value
         words = WordScores(model.weights)
         for batch in batches:
-            above = model.above(np.array([words.score(text) for text in batch.column("text").to_pylist()]))
+            scores = np.array([words.score(text) for text in batch.column("text").to_pylist()])
+            above = model.above(scores)
             expected = model.grades[0] + above @ np.diff(model.grades).astype(float)
-            top = above[:, -1] if above.shape[1] else np.ones(len(above))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(expected), pa.array(top)], ["id", "expected_grade", "top_chance"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(expected), pa.array(model.top_chance(scores))], ["id", "expected_grade", "top_chance"])
 
     schema = [rows.schema["id"], StructField("expected_grade", DoubleType()), StructField("top_chance", DoubleType())]
     return rows.mapInArrow(run, StructType(schema))
@@ -168,15 +172,27 @@ def rated_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS)
     """
     rated = labels.select(F.col("doc_id").alias("id"), (F.col("quality") + 1 - F.col("toxic")).alias("grade")).where("grade IS NOT NULL")
     share = most / max(most, rated.count())
-    chosen = rated.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = rated.where(hash_share("id", share))
     chosen = materialize(chosen, "rated")  # written, so that Spark knows its size and picks the join
     return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("id")).select("text", "grade")
 
 
-def select_documents(docs: DataFrame, model: GradeModel, least_chance: float = LEAST_CHANCE, id_col: str = "doc_id") -> DataFrame:
+def select_documents(docs: DataFrame, model: GradeModel, least_chance: float = LEAST_CHANCE, text_col: str = "text") -> DataFrame:
     """The documents that reach the top grade with ``least_chance`` or more.
 
-    Rows with a null id stay; rows that share an id stay or go together.
+    Every row is judged by its own text, whatever its id, in one pass that moves no text between tasks.
     """
-    rejected = grade(docs, model, id_col).where(F.col("top_chance") < least_chance).select(F.col("id").alias(id_col))
-    return without(docs, materialize(rejected, "rejected"), id_col)
+    bound_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    places = [f"c{i}" for i in range(len(docs.columns))]
+    at_text = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        words = WordScores(model.weights)
+        for batch in batches:
+            scores = np.array([words.score(text) for text in batch.column(at_text).to_pylist()])
+            yield batch.filter(pa.array(model.top_chance(scores) >= least_chance))
+
+    rows = docs.toDF(*places)
+    return rows.mapInArrow(run, rows.schema).toDF(*docs.columns)

@@ -33,9 +33,11 @@ from tidemark.operators.ordinal import materialize
 
 MAGIC = b"WVLTIDS1"
 SHARD_TOKENS = 2_000_000
-KEPT_CHUNKS = 500_000
-# Characters that the tokenizer's split pattern takes as white space.
-SPACES = "\t-\r \x85\xa0  -     　"
+RANK_BYTES = 64
+# How byte-level tokenizers cut a text before merging: contractions, words, numbers, marks, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+COMMON_TEXT = re.compile("[\t\n\r -~À-ÖØ-öø-ÿ‘’“”–—…€]*").fullmatch
+LONG_SPACE = re.compile(r"\s{4000}").search
 
 
 class WaveletMatrix:
@@ -43,7 +45,10 @@ class WaveletMatrix:
 
     def __init__(self, planes: list[np.ndarray], size: int):
         self.planes, self.size = planes, size  # packed bits, highest plane first
-        self._ones = [np.concatenate([[0], np.cumsum(np.bitwise_count(p), dtype=np.int64)]) for p in planes]
+        # Ones before every 512th bit: an eighth more space than the planes take.
+        starts = np.arange(0, max(1, -(-size // 8)), RANK_BYTES)
+        counts = [np.add.reduceat(np.bitwise_count(p), starts, dtype=np.int64) if len(p) else np.zeros(1, np.int64) for p in planes]
+        self._ones = [np.concatenate([[0], np.cumsum(c)]) for c in counts]
         self.zeros = [size - int(ones[-1]) for ones in self._ones]
 
     @classmethod
@@ -60,8 +65,9 @@ class WaveletMatrix:
 
     def _rank(self, level: int, at: int) -> int:
         """Ones before ``at`` in a plane."""
-        rest = int(self.planes[level][at >> 3]) & ((1 << (at & 7)) - 1) if at & 7 else 0
-        return int(self._ones[level][at >> 3]) + rest.bit_count()
+        block = (at >> 3) // RANK_BYTES
+        between = int.from_bytes(self.planes[level][block * RANK_BYTES : (at + 7) >> 3].tobytes(), "little")
+        return int(self._ones[level][block]) + (between & ((1 << (at - 8 * block * RANK_BYTES)) - 1)).bit_count()
 
     def _select(self, level: int, bit: int, nth: int) -> int:
         """Position of the ``nth`` (from 0) such bit in a plane."""
@@ -145,69 +151,44 @@ def from_file(content: bytes) -> tuple[pa.RecordBatch, WaveletMatrix]:
     return docs, WaveletMatrix(planes, header["tokens"])
 
 
-class TextEncoder(dict):
-    """Encodes texts with the tokenizers library; chunks between spaces recur and are kept, up to a bound.
+class TextEncoder:
+    """Encodes texts with a byte-level tokenizer file of the tokenizers library.
 
-    A byte-level tokenizer always splits before a single space that stands
-    between other characters, and between a word and a mark after it, so each
-    chunk encodes on its own. Texts with
-    special tokens are encoded whole.
+    tiktoken splits and merges texts of common characters alike, in a third of
+    the time. Texts with other characters, special tokens or very long white
+    space go through the tokenizers library itself.
     """
 
     def __init__(self, tokenizer: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to the other tasks
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
-        self.older: dict[str, bytes] = {}
-        # A word before a common mark is a chunk of its own too.
-        self.chunks = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[.,;:!?])| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+").findall
-        self.newline = self._encode("\n")
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Encode new chunks together, a newline apart: it is a token of its own before any other character."""
-        for c in chunks & self.older.keys():
-            self[c] = self.older[c]
-        chunks = chunks.difference(self.older)
-        words = [c for c in chunks if not c.isspace() and "\n" not in c]
-        for c in chunks.difference(words):
-            self[c] = self._encode(c).tobytes()
-        groups = [words[start : start + 32] for start in range(0, len(words), 32)]
-        for start in range(0, len(groups), 128):
-            some = groups[start : start + 128]
-            coded = self.tokenizer.encode_batch_fast(["\n".join(group) for group in some], add_special_tokens=False)
-            for group, found in zip(some, coded):
-                ids = np.array(found.ids, "<u4")
-                ends = np.flatnonzero(ids == self.newline[0]).tolist()
-                data = ids.tobytes()
-                for chunk, a, b in zip(group, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True):
-                    self[chunk] = data[4 * a : 4 * b]
+        model = json.loads(tokenizer)
+        self.special = [t["content"] for t in model["added_tokens"]]
+        # Vocabularies write bytes as letters: printable ones as themselves, the others in order from U+0100.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        letters = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+        ranks = {bytes(letters[c] for c in t): n for t, n in model["model"]["vocab"].items() if t not in self.special}
+        self.fast = Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _is_common(self, text: str) -> bool:
+        return bool(COMMON_TEXT(text)) and not LONG_SPACE(text) and not any(s in text for s in self.special)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self) > KEPT_CHUNKS:  # chunks that recur come back from the older half
-            self.older = dict(self)
-            self.clear()
-        whole = {i: self._encode(t).tobytes() for i, t in enumerate(texts) if any(s in t for s in self.special)}
-        split = [[] if i in whole else self.chunks(t) for i, t in enumerate(texts)]
-        known = [list(map(self.get, chunks)) for chunks in split]
-        self._learn({c for chunks, ids in zip(split, known) if None in ids for c, found in zip(chunks, ids) if found is None})
-        for chunks, ids in zip(split, known):
-            if None in ids:
-                ids[:] = [self[c] if found is None else found for c, found in zip(chunks, ids)]
-        return [whole[i] if i in whole else b"".join(ids) for i, ids in enumerate(known)]
+        slow = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        coded = ((self.fast.encode_ordinary if self._is_common(text) else slow)(text) for text in texts)
+        return [np.array(ids, "<u4").tobytes() for ids in coded]
 
 
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer: str) -> TextEncoder:
-    """A worker's encoder, with the chunks it has learned in earlier tasks."""
+    """A worker's encoder, kept between its tasks."""
     return TextEncoder(tokenizer)
 
 
