@@ -117,3 +117,24 @@ def test_missing_offset_row_means_zero(spark):
     empty = spark.createDataFrame([], "file_name string, next_row bigint")
     assert OffsetStore(spark, f"{run}/o", initial=empty).get(TRACKING_FILE) == 0
     assert OffsetStore(spark, f"{run}/o").get(POSTINGS_FILE) == 0
+
+
+def test_a_late_load_reads_the_new_lines_only(spark, small_dir):
+    lines = read_table(spark, small_dir, "tracking_lines")
+    last = lines.agg({"line_no": "max"}).first()[0]
+    run = _run(spark, "late-load")
+    offsets = OffsetStore(spark, f"{run}/offsets")
+    offsets.record(TRACKING_FILE, last - 5)
+    table = ingest.tracking_table(spark, small_dir, run)
+    read = []
+
+    class Watched:
+        """Notes which lines the load asks for."""
+
+        def where(self, condition):
+            found = lines.where(condition)
+            read.append(found.count())
+            return found
+
+    assert ingest.load_tracking(spark, Watched(), table, offsets).count() == 5
+    assert sorted(read) == [1, 5] and offsets.get(TRACKING_FILE) == last

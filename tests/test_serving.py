@@ -6,8 +6,11 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tidemark.plans import changes, serving
+from tests.segments import land_segments
+from tidemark.session import new_run_dir
 from tidemark.sources.tables import read_table
 from tidemark.specs import POSTINGS, TRACKING
+from tidemark.streaming.serving import ServingTable
 
 COLUMNS = POSTINGS.serving_columns
 
@@ -41,13 +44,16 @@ def test_batch_equals_stream(spark, small_dir):
     assert _rows(serving.serve_jobs_batch(spark, small_dir), COLUMNS) == _rows(serving.serve_jobs(spark, small_dir), COLUMNS)
 
 
-def test_restart_equals_uninterrupted(spark, small_dir):
-    import uuid
+def _segmented(spark, tables_dir):
+    """The folder's change log in segment files, and a serving table over its base rows."""
+    run = new_run_dir(spark, "segmented")
+    land_segments(read_table(spark, tables_dir, "change_log"), f"{run}/log")
+    return f"{run}/log", ServingTable(spark, f"{run}/table", POSTINGS, base=read_table(spark, tables_dir, "served_jobs")), f"{run}/checkpoint"
 
-    from tidemark.session import work_root
 
-    table, interrupted = serving.run_with_restart(spark, small_dir, f"{work_root(spark)}/restart-{uuid.uuid4().hex[:8]}")
-    assert interrupted
+def test_restart_equals_uninterrupted(spark, small_dir):
+    log, table, checkpoint = _segmented(spark, small_dir)
+    assert serving.serve_with_restart(spark, log, table, checkpoint, stop_after_batch=1)
     assert table.metrics().count() > 2
     assert _rows(table.rows(), COLUMNS) == _expected_serving(spark, small_dir)
     assert _rows(serving.serve_jobs_restart(spark, small_dir), COLUMNS) == _expected_serving(spark, small_dir)
@@ -61,9 +67,11 @@ def test_tracking_replay_changes_nothing(spark, small_dir):
 
 
 def test_upsert_stream_equals_batch_merge(spark, odd_dir):
-    streamed = serving.upsert_jobs_latest_stream(spark, odd_dir)
-    merged = changes.upsert_jobs_latest(spark, odd_dir)
-    assert _rows(streamed, COLUMNS) == _rows(merged, COLUMNS)
+    log, table, checkpoint = _segmented(spark, odd_dir)
+    serving.serve_stream(spark, log, table, checkpoint, mode="latest", files_per_trigger=8)
+    merged = _rows(changes.upsert_jobs_latest(spark, odd_dir), COLUMNS)
+    assert _rows(table.latest_rows(), COLUMNS) == merged
+    assert _rows(serving.upsert_jobs_latest_stream(spark, odd_dir), COLUMNS) == merged
 
 
 def test_dashboard_stream_equals_dashboard_of_served(spark, small_dir):
@@ -116,7 +124,6 @@ def test_batch_serving_twice_adds_nothing(spark, small_dir):
 
     from tidemark.session import work_root
     from tidemark.sources.changes import read_change_log
-    from tidemark.streaming.serving import ServingTable
 
     table = ServingTable(spark, f"{work_root(spark)}/twice-{uuid.uuid4().hex[:8]}", POSTINGS, base=read_table(spark, small_dir, "served_jobs"))
     log = read_change_log(spark, f"{small_dir}/change_log.parquet")
@@ -142,7 +149,7 @@ def test_long_running_stream_resumes_from_checkpoint(spark, small_dir):
 
     from tidemark.session import work_root
     from tidemark.sources.changes import stream_change_log
-    from tidemark.streaming.serving import ServingTable, batch_writer, start_stream
+    from tidemark.streaming.serving import batch_writer, start_stream
 
     root = f"{work_root(spark)}/service-{uuid.uuid4().hex[:8]}"
     table = ServingTable(spark, f"{root}/table", POSTINGS, base=read_table(spark, small_dir, "served_jobs"))

@@ -14,7 +14,7 @@ from tidemark.session import new_run_dir
 from tidemark.sinks.files import OffsetStore
 from tidemark.sinks.log import publish
 from tidemark.sources.tables import read_table
-from tidemark.specs import POSTINGS, TRACKING, TRACKING_FILE
+from tidemark.specs import POSTINGS, TRACKING
 
 
 @job
@@ -37,7 +37,7 @@ def tracking_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "tracking_end_to_end")
     offsets = OffsetStore(spark, f"{run}/offsets", initial=read_table(spark, tables_dir, "load_offsets"))
     source = tracking_table(spark, tables_dir, run)
-    load_tracking(spark, read_table(spark, tables_dir, "tracking_lines"), source, offsets, repaired_path=f"{run}/{TRACKING_FILE}")
+    load_tracking(spark, read_table(spark, tables_dir, "tracking_lines"), source, offsets)
     events = capture.snapshot_events(source.rows(), TRACKING)
     publish(encoded_records(events, TRACKING).select("topic", "key", "value"), f"{run}/log")
     table = serving_table(spark, tables_dir, run, TRACKING, with_base=False)

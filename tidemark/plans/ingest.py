@@ -115,9 +115,13 @@ def load_postings(spark: SparkSession, export: DataFrame, table: AppendTable, of
 
 
 def load_tracking(spark: SparkSession, lines: DataFrame, table: AppendTable, offsets: OffsetStore,
-                  repaired_path: str | None = None, max_rows: int | None = None, rejects_path: str | None = None) -> DataFrame:
+                  max_rows: int | None = None, rejects_path: str | None = None) -> DataFrame:
     """Repair, parse and load pending tracking lines; return the appended rows.
 
+    Lines are picked by their number before anything is done to them, so a
+    load near the end of a long export reads and repairs little more than the
+    new lines.
+
     Lines that can't be loaded faithfully are padded or cut; with
     ``rejects_path`` they are kept there too, raw and with a reason. A retried
     load replaces its own rejects.
@@ -128,15 +132,12 @@ def load_tracking(spark: SparkSession, lines: DataFrame, table: AppendTable, off
     """
     n = offsets.get(TRACKING_FILE)
     load_id = f"{TRACKING_FILE}@{n}"
-    repaired = repaired_lines(lines)
-    if repaired_path:
-        # Ordered part files, written in parallel: the load does not need one file.
-        write_lines(repaired, repaired_path, single_file=False)
-    names = header_names(repaired)
+    names = header_names(repaired_lines(lines.where("line_no = 0")))
     position = F.col("line_no") - 1
-    pending = repaired.where((F.col("line_no") >= 1) & (position >= F.lit(n)))
+    new_lines = lines.where(F.col("line_no") > F.lit(n))
     if max_rows is not None:
-        pending = pending.where(position < F.lit(n + max_rows))
+        new_lines = new_lines.where(F.col("line_no") <= F.lit(n + max_rows))
+    pending = repaired_lines(new_lines)
     parsed = parse_pipe_lines(pending, names)
     fields = [c for c in parsed.columns if c != "line_no"]
     rows = clean.conform_columns(clean.clean_fields(parsed, fields), TRACKING_FIELDS, keep=["line_no"])
@@ -145,20 +146,18 @@ def load_tracking(spark: SparkSession, lines: DataFrame, table: AppendTable, off
         F.date_format(F.localtimestamp(), ISO_FORMAT).alias("updated_at"),
     )
     if rejects_path:
-        rejects = faulty_lines(lines, names, n)
-        if max_rows is not None:
-            rejects = rejects.where(position < F.lit(n + max_rows))
+        rejects = faulty_lines(new_lines, names)
         rejects.withColumn("_load", F.lit(load_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "_load"
         ).parquet(rejects_path)
     table.append(rows, load_id)
-    offsets.record(TRACKING_FILE, next_offset(pending.select((F.col("line_no") - 1).alias("p")), "p", n))
+    offsets.record(TRACKING_FILE, next_offset(new_lines.select(position.alias("p")), "p", n))
     return table.load_rows(load_id)
 
 
-def faulty_lines(lines: DataFrame, names: list[str], first: int) -> DataFrame:
-    """Raw tracking lines from position ``first`` on that don't load faithfully, with the reason."""
-    pending = lines.where((F.col("line_no") >= 1) & (F.col("line_no") > F.lit(first))).select("line_no", "line", F.col("line").alias("repaired"))
+def faulty_lines(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Raw tracking lines that don't load faithfully, with the reason."""
+    pending = lines.select("line_no", "line", F.col("line").alias("repaired"))
     fields = clean.repair_lines(pending, "repaired").withColumn("fields", F.split("repaired", r"\|", -1))
     key = F.get("fields", F.lit(names.index("create_time"))) if "create_time" in names else F.lit(None).cast("string")
     count = F.coalesce(F.size("fields"), F.lit(0))
@@ -303,7 +302,7 @@ def ingest_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_tracking")
     offsets = OffsetStore(spark, f"{run}/offsets", initial=read_table(spark, tables_dir, "load_offsets"))
     table = tracking_table(spark, tables_dir, run)
-    return load_tracking(spark, read_table(spark, tables_dir, "tracking_lines"), table, offsets, repaired_path=f"{run}/{TRACKING_FILE}")
+    return load_tracking(spark, read_table(spark, tables_dir, "tracking_lines"), table, offsets)
 
 
 @job

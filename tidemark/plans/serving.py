@@ -16,7 +16,6 @@ from tidemark.operators.tracking import event_type
 from tidemark.plans import job
 from tidemark.session import new_run_dir
 from tidemark.sinks.jdbc import Database, embedded_database
-from tidemark.sinks.log import land_segments
 from tidemark.sources.changes import read_change_log, stream_change_log
 from tidemark.sources.tables import at_snapshot, read_table
 from tidemark.specs import POSTINGS, TRACKING, EntitySpec
@@ -31,9 +30,7 @@ from tidemark.streaming.serving import (
     writer_id,
 )
 
-# Streams over a landed log read at most this many segment files per
-# micro-batch (a segment has one file per log partition). Files are taken
-# oldest first, so every log partition is still delivered in offset order.
+# Streams read at most this many files of a log per micro-batch.
 FILES_PER_TRIGGER = 8
 LATE_DATA_THRESHOLD = "10 minutes"
 
@@ -87,30 +84,29 @@ def serve_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.rows()
 
 
-def _landed(spark: SparkSession, tables_dir: str, run: str) -> str:
-    path = f"{run}/log"
-    land_segments(read_change_log(spark, _log_path(tables_dir)), path)
-    return path
+def serve_with_restart(spark: SparkSession, log: str, table: ServingTable, checkpoint: str, stop_after_batch: int = 0) -> bool:
+    """Serve a log, stop right after a batch is written and before it commits, then start again from the checkpoint.
 
-
-def run_with_restart(spark: SparkSession, tables_dir: str, run: str) -> tuple[ServingTable, bool]:
-    """Serve the landed posting log, stop right after batch 1 is written (before
-    it commits), then start again from the same checkpoint until the end.
-
-    Returns the table and whether the first run was in fact interrupted.
+    Returns whether the first run was in fact interrupted.
     """
-    log_path = _landed(spark, tables_dir, run)
-    table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
-    checkpoint = f"{run}/checkpoint"
     interrupted = False
     try:
-        serve_stream(spark, log_path, table, checkpoint, stop_after_batch=1, files_per_trigger=FILES_PER_TRIGGER)
+        serve_stream(spark, log, table, checkpoint, stop_after_batch=stop_after_batch, files_per_trigger=FILES_PER_TRIGGER)
     except Exception as err:
         if InterruptedRun.__name__ not in str(err):
             raise
         interrupted = True
-    serve_stream(spark, log_path, table, checkpoint, files_per_trigger=FILES_PER_TRIGGER)
-    return table, interrupted
+    serve_stream(spark, log, table, checkpoint, files_per_trigger=FILES_PER_TRIGGER)
+    return interrupted
+
+
+@job
+def serve_jobs_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop the posting stream after a written but uncommitted batch, then restart from its checkpoint."""
+    run = new_run_dir(spark, "serve_jobs_restart")
+    table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
+    serve_with_restart(spark, _log_path(tables_dir), table, f"{run}/checkpoint")
+    return table.rows()
 
 
 @job
@@ -147,13 +143,6 @@ def resync_serving_db(spark: SparkSession, tables_dir: str, database: Database |
         return materialize(postings.rows(), "resynced-postings")
 
 
-@job
-def serve_jobs_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop the posting stream after a written but uncommitted batch, then restart from its checkpoint."""
-    table, _ = run_with_restart(spark, tables_dir, new_run_dir(spark, "serve_jobs_restart"))
-    return table.rows()
-
-
 @job
 def serve_tracking_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve the tracking log, then replay it with a fresh checkpoint into the same table."""
@@ -187,11 +176,10 @@ def serve_jobs_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows seen, written and rejected per non-empty batch of both serving streams."""
     run = new_run_dir(spark, "stream_batch_metrics")
-    log_path = _landed(spark, tables_dir, run)
     out = None
     for spec, with_base in ((POSTINGS, True), (TRACKING, False)):
         table = serving_table(spark, tables_dir, run, spec, with_base)
-        serve_stream(spark, log_path, table, f"{run}/checkpoint-{spec.table}", files_per_trigger=FILES_PER_TRIGGER)
+        serve_stream(spark, _log_path(tables_dir), table, f"{run}/checkpoint-{spec.table}", files_per_trigger=FILES_PER_TRIGGER)
         metrics = table.metrics().select(F.lit(spec.table).alias("table_name"), "batch_id", "rows_seen", "rows_written", "rows_rejected", "written_at")
         out = metrics if out is None else out.unionByName(metrics)
     return out
@@ -210,9 +198,8 @@ def jobs_dashboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_jobs_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming latest-wins merge of posting changes into the serving table."""
     run = new_run_dir(spark, "upsert_jobs_latest_stream")
-    log_path = _landed(spark, tables_dir, run)
     table = serving_table(spark, tables_dir, run, POSTINGS, with_base=True)
-    serve_stream(spark, log_path, table, f"{run}/checkpoint", mode="latest", files_per_trigger=FILES_PER_TRIGGER)
+    serve_stream(spark, _log_path(tables_dir), table, f"{run}/checkpoint", mode="latest", files_per_trigger=FILES_PER_TRIGGER)
     return table.latest_rows()
 
 
@@ -227,7 +214,7 @@ def events_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     minute, its state is dropped and rows arriving later for it are ignored.
     """
     run = new_run_dir(spark, "events_per_minute_stream")
-    stream = stream_change_log(spark, _landed(spark, tables_dir, run), FILES_PER_TRIGGER)
+    stream = stream_change_log(spark, _log_path(tables_dir), FILES_PER_TRIGGER)
     parsed = parsed_changes(stream, TRACKING).where(F.col("after").isNotNull() & F.col("after.uuid").isNotNull())
     timed = parsed.select(
         "partition", "offset",
