@@ -107,3 +107,18 @@ def test_publish_posting_changes_replays_to_latest(spark, small_dir):
     assert set(state) == {r.job_id for r in latest}
     for r in latest:
         assert state[r.job_id]["title"] == r.title and state[r.job_id]["pay_from"] == r.pay_from
+
+
+def test_only_rows_near_a_change_are_compared(spark):
+    from tidemark.operators.capture import capture_changes, in_changed_buckets
+    from tidemark.specs import POSTINGS
+
+    values = {c: F.lit(None).cast("string") for c in POSTINGS.source_columns if c not in ("job_id", "updated_at")}
+    old = spark.range(3000).select(F.col("id").cast("string").alias("job_id"), *(v.alias(c) for c, v in values.items()), F.lit(None).cast("timestamp_ntz").alias("updated_at"))
+    changed = F.col("job_id") == "7"
+    new = old.withColumns({"title": F.when(changed, "x").when(F.col("job_id") == "9", "y"), "state": F.when(F.col("job_id") == "11", "x")}).where("job_id != '8'")
+    new = new.unionByName(old.limit(1).withColumn("job_id", F.lit("new")))
+    swapped = new.withColumns({"title": F.col("state"), "state": F.col("title")})
+    assert {(r.job_id, r.op) for r in capture_changes(old, new, POSTINGS).collect()} == {("7", "u"), ("8", "d"), ("9", "u"), ("11", "u"), ("new", "c")}
+    assert {r.job_id for r in capture_changes(new, swapped, POSTINGS).collect()} == {"7", "9", "11"}  # the same value in another column
+    assert sum(df.count() for df in in_changed_buckets(old, new, POSTINGS)) < 30

@@ -2,7 +2,8 @@
 
 Instead of reading a database's write-ahead log, changes are derived from
 table snapshots: a snapshot emits every row once as an 'r' event, and two
-snapshots are compared with one full outer join on the key.
+snapshots are compared by hashes of key buckets first, then with one full
+outer join on the key of what lies in differing buckets.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.envelope import envelope_json, key_json, row_struct
 from tidemark.specs import TOPIC_PREFIX, EntitySpec, topic_name
 
+BUCKETS = 1 << 20
+
 
 def snapshot_events(table: DataFrame, spec: EntitySpec) -> DataFrame:
     """Each source row once as an 'r' event: key, op, then the source columns unchanged."""
@@ -20,13 +23,35 @@ def snapshot_events(table: DataFrame, spec: EntitySpec) -> DataFrame:
     return table.select(F.col(spec.key), F.lit("r").alias("op"), *[F.col(c) for c in others])
 
 
+def row_hash(columns: list[str]) -> Column:
+    """A hash of all values that tells NULLs at different places apart."""
+    nulls = [F.when(F.col(c).isNull(), F.lit(1)).otherwise(F.lit(0)) for c in columns]
+    return F.xxhash64(*(F.col(c) for c in columns), *nulls)
+
+
+def in_changed_buckets(old: DataFrame, new: DataFrame, spec: EntitySpec, buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """Both snapshots without the rows of key buckets that are alike in both.
+
+    Each bucket is summed up in one hash before anything is shuffled, so
+    unchanged rows never leave their task. Of 2**64 changed buckets about one
+    would be taken for unchanged.
+    """
+    bucket = F.pmod(F.xxhash64(spec.key), F.lit(buckets)).alias("_bucket")
+    summed = [df.groupBy(bucket).agg(F.bit_xor(row_hash(spec.source_columns)).alias(name)) for df, name in ((old, "_was"), (new, "_is"))]
+    changed = summed[0].join(summed[1], "_bucket", "full").where(~F.col("_was").eqNullSafe(F.col("_is"))).select("_bucket")
+    # One number for each of at most ``buckets`` buckets.
+    return tuple(df.withColumn("_bucket", bucket).join(F.broadcast(changed), "_bucket", "left_semi").drop("_bucket") for df in (old, new))
+
+
 def capture_changes(old: DataFrame, new: DataFrame, spec: EntitySpec) -> DataFrame:
     """Net inserts ('c'), updates ('u') and deletes ('d') from ``old`` to ``new``.
 
     Rows match by exact key. A row is updated when any column differs,
     NULL comparing equal to NULL. Other columns carry the new row's values
-    (all NULL for deletes); unchanged keys give no row.
+    (all NULL for deletes); unchanged keys give no row. Only rows near a
+    change are shuffled and compared in full.
     """
+    old, new = in_changed_buckets(old, new, spec)
     key = spec.key
     others = [c for c in spec.source_columns if c != key]
     o = old.select(F.col(key), F.struct(*others).alias("_old"))

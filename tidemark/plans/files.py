@@ -32,9 +32,9 @@ def scan_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def sink_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repaired tracking lines written as one text file, read back with their line numbers."""
+    """Repaired tracking lines written as ordered text files, read back with their line numbers."""
     path = f"{new_run_dir(spark, 'sink_text')}/tracking_clean.csv"
-    write_lines(repaired_lines(read_table(spark, tables_dir, "tracking_lines")), path)
+    write_lines(repaired_lines(read_table(spark, tables_dir, "tracking_lines")), path, single_file=False)
     return read_text(spark, path)
 
 

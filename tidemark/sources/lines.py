@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,14 +65,103 @@ def scan_pipe_csv(raw_lines: DataFrame) -> DataFrame:
     return parse_pipe_lines(repaired, header_names(repaired))
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a standard quoted CSV file with a header, every column as text."""
+CSV_OPTIONS = {
     # A quoted empty field stays an empty string; an unquoted empty field is NULL.
-    return (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("inferSchema", False).option("nullValue", "\u0000").option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    "escape": '"', "nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read standard quoted CSV with a header in every file, every column as text.
+
+    Values may hold line breaks, and still many tasks share a large file. A
+    split can't tell by itself whether it starts inside quotes, but the number
+    of quotes in all earlier splits of the file can: one pass counts them per
+    split, and a second cuts every split into records. What a split boundary
+    cuts apart is put together again.
+    """
+    records = csv_records(spark, path)
+    head = records.where("is_header").select("record").first()
+    if head is None:
+        return spark.createDataFrame([], "`_c0` string").limit(0)
+    width = re.sub('"[^"]*"', "", head["record"]).count(",") + 1
+    listed = spark.createDataFrame([(head["record"],)], "record string")
+    found = listed.select(F.from_csv("record", ", ".join(f"c{i} string" for i in range(width)), CSV_OPTIONS).alias("c")).first()["c"]
+    names = [name or f"_c{i}" for i, name in enumerate(found)]
+    schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+    ended = F.concat("record", F.lit(","))  # without it the parser takes a last field of one NUL for the end of its input
+    return records.where("NOT is_header").select(F.from_csv(ended, schema, CSV_OPTIONS).alias("row")).select("row.*")
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of quoted CSV files as text: ``record`` and ``is_header``, for the first of each file. Blank ones are left out."""
+    from tidemark.operators.ordinal import BROADCAST_ROW_LIMIT
+
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"),
     )
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row a split
+    splits = lines.groupBy("file", "block").agg(F.sum(quotes).alias("quotes"))
+    inside = (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1).alias("inside")
+    splits = splits.select("file", "block", inside)
+    if splits.count() <= BROADCAST_ROW_LIMIT:
+        placed = lines.join(F.broadcast(splits), ["file", "block"])  # keeps the lines of a split in order
+    else:
+        placed = lines.join(splits, ["file", "block"]).repartition("file", "block").sortWithinPartitions("file", "block", "at")
+    cut = placed.mapInArrow(cut_records, "file string, block long, part int, is_header boolean, record string")
+    # Part 0 ends a record of an earlier split, 1 is whole, 2 begins a record that a later split ends.
+    begun = Window.partitionBy("file").orderBy("block", "part")  # at most two pieces a split
+    pieces = cut.where("part != 1").withColumn("number", F.count(F.when(F.col("part") == 2, True)).over(begun))
+    ordered = F.array_sort(F.collect_list(F.struct("block", "part", "record")))
+    joined = pieces.groupBy("file", "number").agg(F.array_join(ordered["record"], "\n").alias("record"), F.max("is_header").alias("is_header"))
+    whole = cut.where("part = 1").select("record", "is_header").unionByName(joined.select("record", "is_header"))
+    return whole.withColumn("record", F.regexp_replace("record", "\r$", "")).where("record != ''")
+
+
+def cut_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each split to records: those with an odd number of quotes open or close a value with line breaks."""
+    names = ["file", "block", "part", "is_header", "record"]
+    split, inside, waiting, part, first = None, False, [], 1, False
+
+    def piece(kind: int, header: bool) -> pa.RecordBatch:
+        columns = [pa.array([split[0]]), pa.array([split[1]], pa.int64()), pa.array([kind], pa.int32()), pa.array([header]), pa.array(["\n".join(waiting)])]
+        return pa.RecordBatch.from_arrays(columns, names)
+
+    for batch in batches:
+        files, blocks = batch.column("file").to_pylist(), batch.column("block").to_pylist()
+        starts = [i for i in range(len(files)) if i == 0 or (files[i], blocks[i]) != (files[i - 1], blocks[i - 1])]
+        for start, end in zip(starts, [*starts[1:], len(files)]):
+            if (files[start], blocks[start]) != split:
+                if waiting:
+                    yield piece(2 if part == 1 else 0, first)
+                split = files[start], blocks[start]
+                inside = batch.column("inside")[start].as_py()
+                waiting, part, first = [], 0 if inside else 1, blocks[start] == 0
+            lines = batch.column("line").slice(start, end - start)
+            odd = pc.bit_wise_and(pc.count_substring(lines, '"'), 1).to_numpy(zero_copy_only=False).astype(bool)
+            open_after = np.logical_xor.accumulate(np.concatenate([[inside], odd]))[1:]
+            texts, records, kinds = lines.to_pylist(), [], []
+            for text, still_open in zip(texts, open_after.tolist()):
+                if waiting or still_open or part == 0:
+                    waiting.append(text)
+                    if still_open:
+                        continue
+                    text = "\n".join(waiting)
+                    waiting = []
+                records.append(text)
+                kinds.append(part)
+                part = 1
+            inside = bool(open_after[-1])
+            if records:
+                headers = np.zeros(len(records), bool)
+                headers[0], first = first, False
+                columns = [pa.array([split[0]] * len(records)), pa.array([split[1]] * len(records), pa.int64()), pa.array(kinds, pa.int32()), pa.array(headers), pa.array(records)]
+                yield pa.RecordBatch.from_arrays(columns, names)
+    if waiting:
+        yield piece(2 if part == 1 else 0, first)
 
 
 def scan_pipe_file(spark: SparkSession, path: str) -> DataFrame:
