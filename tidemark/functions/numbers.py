@@ -33,3 +33,8 @@ def lenient_float(c: Column | str) -> Column:
 def lenient_double(c: Column | str) -> Column:
     """Nearest double of numeric text, else NULL."""
     return _lenient(c, "double")
+
+
+def lenient_decimal(c: Column | str, type_name: str = "decimal(38, 12)") -> Column:
+    """Exact decimal of numeric text, else NULL; for sums of money."""
+    return _lenient(c, type_name)

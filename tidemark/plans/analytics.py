@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import WHITESPACE_CHARS, strip_whitespace
-from tidemark.operators import attribution, postings, sessions, tracking
+from tidemark.operators import attribution, budgets, postings, sessions, tracing, tracking
 from tidemark.operators.classify import predict_category
 from tidemark.operators.components import linked_groups
 from tidemark.operators.ordinal import materialize
@@ -220,3 +220,16 @@ def attribute_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tracking event with the posting as it stood at that time."""
     return attribution.enrich_events(_tracking(spark, tables_dir), read_table(spark, tables_dir, "change_log"))
+
+
+@job
+def campaign_budget_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each campaign spent, when its budget ran out, and how many clicks came after that."""
+    current = at_snapshot(read_table(spark, tables_dir, "posting_snapshots"), "latest")
+    return budgets.budget_use(_tracking(spark, tables_dir), current)
+
+
+@job
+def trace_tracking_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracking events that don't arrive unchanged in the serving table, and where each got lost."""
+    return tracing.trace_events(_tracking(spark, tables_dir), read_table(spark, tables_dir, "change_log"))

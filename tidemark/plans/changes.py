@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.envelope import key_value
 from tidemark.operators import capture, changelog, decode, history
 from tidemark.operators.keyed import first_by
+from tidemark.operators.ordinal import materialize
 from tidemark.operators.postings import category_dashboard
+from tidemark.operators.tracing import persons_records
 from tidemark.plans import job
 from tidemark.session import new_run_dir
 from tidemark.sinks.log import AppendedLog, publish
@@ -18,6 +20,8 @@ from tidemark.sources.tables import at_snapshot, read_table
 from tidemark.specs import POSTINGS, SOURCE_SCHEMA, TOPIC_PREFIX, TRACKING, EntitySpec
 from tidemark.streaming.serving import ServingTable, writer_id
 
+# The person whose data is erased unless another is named.
+ERASED_USER = "1-5f0c1a9e"
 # The as-of time of the posting state query.
 AS_OF = dt.datetime(2026, 11, 10, 0, 0, 0)
 
@@ -144,6 +148,25 @@ def quarantine_bad_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(rejects.schema).parquet(path)
 
 
+@job
+def erase_user(spark: SparkSession, tables_dir: str, uid: str = ERASED_USER) -> DataFrame:
+    """Erase a person's tracking data from source table, change log and serving table; the log that remains.
+
+    All three are written anew without the person. Other records keep their
+    values, offsets and copies.
+    """
+    run = new_run_dir(spark, "erase_user")
+    store, log = read_table(spark, tables_dir, "tracking_store"), _change_log(spark, tables_dir)
+    events, places = persons_records(store, log, uid)
+    events, places = materialize(events, "erased-events"), materialize(places, "erased-records")
+    kept = store.where(~F.col("uid").eqNullSafe(F.lit(uid))).join(events, "uuid", "left_anti")
+    kept.select(store.columns).write.mode("errorifexists").parquet(f"{run}/tracking_store")
+    log.join(places, ["topic", "partition", "offset"], "left_anti").select(log.columns).write.mode("errorifexists").parquet(f"{run}/change_log")
+    remaining = spark.read.schema(log.schema).parquet(f"{run}/change_log")
+    served_from_log(remaining, TRACKING).write.mode("errorifexists").parquet(f"{run}/tracking_events")
+    return remaining
+
+
 # -- decoding and derived state ------------------------------------------------------------------
 
 
