@@ -5,12 +5,16 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import parse_event_time
+from tidemark.operators.tracking import event_type
 from tidemark.plans import changes, serving
 from tests.segments import land_segments
 from tidemark.session import new_run_dir
+from tidemark.sources.changes import stream_change_log
 from tidemark.sources.tables import read_table
 from tidemark.specs import POSTINGS, TRACKING
-from tidemark.streaming.serving import ServingTable
+from tidemark.streaming.activity import ActivityTable
+from tidemark.streaming.serving import ServingTable, run_to_end, writer_id
 
 COLUMNS = POSTINGS.serving_columns
 
@@ -148,7 +152,6 @@ def test_long_running_stream_resumes_from_checkpoint(spark, small_dir):
     import uuid
 
     from tidemark.session import work_root
-    from tidemark.sources.changes import stream_change_log
     from tidemark.streaming.serving import batch_writer, start_stream
 
     root = f"{work_root(spark)}/service-{uuid.uuid4().hex[:8]}"
@@ -223,3 +226,26 @@ def test_upsert_equals_brute_force(spark, odd_dir):
 
     got = [tuple(r) for r in changes.upsert_jobs_latest(spark, odd_dir).select(*COLUMNS).collect()]
     assert Counter(got) == Counter(state.values())
+
+
+def test_activity_follows_both_streams(spark, odd_dir):
+    """Several batches, a retried one and a replay give the counts of the final tables."""
+    log, postings, checkpoint = _segmented(spark, odd_dir)
+    events = ServingTable(spark, f"{checkpoint}-events", TRACKING)
+    activity = ActivityTable(f"{checkpoint}-activity", postings, events)
+    stream = lambda: stream_change_log(spark, log, 12)
+    run_to_end(stream(), activity.writer(checkpoint), checkpoint)
+    served = {r.job_id: r for r in serving.serve_jobs(spark, odd_dir).collect()}
+    want = {job: [r.company_name, r.title, r.minor_category, 0, 0, 0, 0, None] for job, r in served.items()}
+    for row in serving.serve_tracking(spark, odd_dir).withColumns({"kind": event_type(), "at": parse_event_time("ts")}).collect():
+        if row.job_id in want:
+            counts = want[row.job_id]
+            if row.kind in (kinds := ["click", "conversion", "qualified", "unqualified"]):
+                counts[3 + kinds.index(row.kind)] += 1
+            counts[7] = max(filter(None, (counts[7], row["at"])), default=None)
+    found = lambda df: {r[0]: list(r)[1:] for r in df.collect()}
+    assert found(activity.rows()) == want
+    activity.update(writer_id(checkpoint), 1)
+    run_to_end(stream(), activity.writer(f"{checkpoint}-2"), f"{checkpoint}-2")
+    assert found(activity.rows()) == want
+    assert found(serving.live_posting_activity(spark, odd_dir)) == want

@@ -19,6 +19,7 @@ from tidemark.sinks.jdbc import Database, embedded_database
 from tidemark.sources.changes import read_change_log, stream_change_log
 from tidemark.sources.tables import at_snapshot, read_table
 from tidemark.specs import POSTINGS, TRACKING, EntitySpec
+from tidemark.streaming.activity import ActivityTable
 from tidemark.streaming.database import DatabaseTable, database_writer
 from tidemark.streaming.serving import (
     InterruptedRun,
@@ -194,6 +195,16 @@ def jobs_dashboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.category_counts("minor_category")
 
 
+@job
+def live_posting_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every served posting with its clicks, conversions and applications, kept live from both change streams."""
+    run = new_run_dir(spark, "live_posting_activity")
+    postings, events = (serving_table(spark, tables_dir, run, spec, with_base=spec is POSTINGS) for spec in (POSTINGS, TRACKING))
+    activity, checkpoint = ActivityTable(f"{run}/activity", postings, events), f"{run}/checkpoint"
+    run_to_end(stream_change_log(spark, _log_path(tables_dir), FILES_PER_TRIGGER), activity.writer(checkpoint), checkpoint)
+    return activity.rows()
+
+
 @job
 def upsert_jobs_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming latest-wins merge of posting changes into the serving table."""
