@@ -26,6 +26,16 @@ def test_codec_equals_the_tokenizers_library(docs, no_docs, tokenizer_dir):
     assert bpe.encode_and_decode(no_docs, file).count() == 0
 
 
+def test_every_character_encodes_like_the_tokenizers_library(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as text:
+        spec = text.read()
+    library, codec = Tokenizer.from_str(spec), bpe.Codec(spec)
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(characters), 4096):
+        text = "".join(f"b{c}b {c} " for c in characters[start : start + 4096])
+        assert memoryview(codec.encode(text)).cast("I").tolist() == library.encode(text, add_special_tokens=False).ids, hex(start)
+
+
 def test_texts_encode_like_the_tokenizers_library(tokenizer_dir):
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as file:
         spec = file.read()

@@ -24,10 +24,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from tokenizers import Tokenizer
 
 from tidemark.llm.frames import bound_batches
 
 KEPT_WORDS = 300_000
+# Anything outside Latin letters, common marks, kana, Chinese characters and Hangul.
+RARE = regex.compile("[^\0-\u024F\u2010-\u2027\u2030-\u203A\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FEF\uAC00-\uD7A3]").search
 
 
 def byte_characters() -> list[str]:
@@ -95,6 +98,8 @@ class Codec:
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.find_words = regex.compile(pattern).findall
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.bytes = {c: b for b, c in enumerate(byte_characters())}
         strings = model["vocab"] | added
         self.strings = [b""] * (max(strings.values()) + 1)
         for text, i in strings.items():
@@ -108,6 +113,10 @@ class Codec:
         return self._plain(text)
 
     def _plain(self, text: str) -> bytes:
+        if RARE(text) and any(unicodedata.category(c) == "Cn" for c in set(text)):
+            # Unicode tables disagree on what their latest characters are, so the tokenizer's own one decides.
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))
+            return b"".join(self.words[bytes(map(self.bytes.__getitem__, piece)).decode()] for piece, _ in pieces)
         text = unicodedata.normalize("NFC", text)
         # A capital sigma at a word's end has its own lower-case form only in whole words.
         text = "σ".join(part.lower() for part in text.split("Σ"))
