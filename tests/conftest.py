@@ -30,6 +30,20 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of every DataFrame that is written during a test."""
+    plans, kind = [], type(spark.range(0))
+    write = kind.write
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write.fget(df)
+
+    monkeypatch.setattr(kind, "write", property(noted))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")

@@ -9,6 +9,7 @@ from tidemark.functions.times import parse_event_time
 from tidemark.operators.tracking import event_type
 from tidemark.plans import changes, serving
 from tests.segments import land_segments
+from tests.test_bad_records import change, log
 from tidemark.session import new_run_dir
 from tidemark.sources.changes import stream_change_log
 from tidemark.sources.tables import read_table
@@ -249,3 +250,21 @@ def test_activity_follows_both_streams(spark, odd_dir):
     run_to_end(stream(), activity.writer(f"{checkpoint}-2"), f"{checkpoint}-2")
     assert found(activity.rows()) == want
     assert found(serving.live_posting_activity(spark, odd_dir)) == want
+
+
+def test_large_batches_are_never_broadcast(spark, monkeypatch, written_plans):
+    """Every batch counts as large here; the postings and events are made up for the test."""
+    monkeypatch.setattr("tidemark.operators.keyed.BROADCAST_ROWS", 0, raising=False)
+    run = new_run_dir(spark, "large-batches")
+    served = log(spark, [(0, 0, change("1", title="held"))])
+    ServingTable(spark, f"{run}/base", POSTINGS).write_first_wins(served, "base", 0)
+    postings = ServingTable(spark, f"{run}/postings", POSTINGS, ServingTable(spark, f"{run}/base", POSTINGS).rows())
+    activity = ActivityTable(f"{run}/activity", postings, ServingTable(spark, f"{run}/events", TRACKING))
+    events = [change(job, uuid=f"u{n}", custom_track="click") for n, job in enumerate(["1", "2", "2", "9"])]
+    clicks = log(spark, [(0, n, event) for n, event in enumerate(events)]).withColumn("topic", F.lit(TRACKING.topic))
+    activity.writer("checkpoint")(clicks.unionByName(log(spark, [(0, 1, change("1", title="late")), (0, 2, change("2", title="new"))])), 0)
+    found = activity.rows()
+    found.write.format("noop").mode("overwrite").save()
+    assert {r.job_id: (r.title, r.clicks) for r in found.collect()} == {"1": ("held", 1), "2": ("new", 2)}
+    assert sum("SortMergeJoin" in plan for plan in written_plans) >= 4
+    assert not [plan for plan in written_plans if "BroadcastHashJoin" in plan]

@@ -10,6 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Joins may broadcast up to this many keyed rows, a few megabytes of text.
+BROADCAST_ROWS = 20_000
+
+
+def joined_side(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` as the right side of a join: shuffled unless its ``rows``, or a bound of them, are few.
+
+    Left alone, Spark judges by the size of compressed files or cached columns,
+    which the rows outgrow many times, and gathers them all in the driver.
+    """
+    return df if rows <= BROADCAST_ROWS else df.hint("merge")
+
 
 def _pick(df: DataFrame, key_cols: list[str], order_cols: list[str], value_cols: list[str] | None, largest: bool) -> DataFrame:
     value_cols = value_cols if value_cols is not None else [c for c in df.columns if c not in key_cols]

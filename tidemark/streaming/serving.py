@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.fs import exists
 from tidemark.operators.decode import accepted_rows, parsed_changes, rejected_rows, rows_from_parsed
-from tidemark.operators.keyed import first_by, last_by, stored_matching
+from tidemark.operators.keyed import first_by, joined_side, last_by, stored_matching
 from tidemark.operators.history import change_events
 from tidemark.specs import EntitySpec
 
@@ -206,13 +206,15 @@ class ServingTable:
             decoded = rows_from_parsed(parsed, spec)
             candidates = first_by(accepted_rows(decoded, spec), [spec.key], EVENT_ORDER, [*spec.serving_columns[1:], *EVENT_ORDER, "source_ms"])
             candidates = cached = candidates.persist()
+            # No side holds more keys than the batch has records.
             if self.base is not None:
-                candidates = candidates.join(stored_matching(self.base, candidates, spec.key), spec.key, "left_anti")
-            held = _others(self.written(), writer, batch).join(candidates.select(spec.key), spec.key, "left_semi")
+                stored = stored_matching(self.base, joined_side(candidates, seen), spec.key)
+                candidates = candidates.join(joined_side(stored, seen), spec.key, "left_anti")
+            held = _others(self.written(), writer, batch).join(joined_side(candidates.select(spec.key), seen), spec.key, "left_semi")
             held = first_by(held, [spec.key], EVENT_ORDER, [*EVENT_ORDER, *([count_column] if count_column else [])])
             held = held.select(spec.key, F.struct(*EVENT_ORDER).alias("_held"), *([F.col(count_column).alias("_category")] if count_column else []))
             earliest = F.col("_held").isNull() | (F.struct(*EVENT_ORDER) < F.col("_held"))
-            new_rows = candidates.join(held, spec.key, "left").where(earliest).select(
+            new_rows = candidates.join(joined_side(held, seen), spec.key, "left").where(earliest).select(
                 *spec.serving_columns, *EVENT_ORDER, "source_ms", F.lit(written_at).cast("timestamp").alias("updated_at")
             )
             written = Observation(f"written_{writer}_{batch}")
@@ -221,7 +223,7 @@ class ServingTable:
                 mine = self.written().where((F.col("_writer") == F.lit(writer)) & (F.col("_batch") == F.lit(batch)))
                 # A row that takes the place of another batch's row also takes it off the count.
                 added = mine.select(count_column, F.lit(1).alias("n"))
-                replaced = held.join(mine.select(spec.key), spec.key, "left_semi").select(F.col("_category").alias(count_column), F.lit(-1).alias("n"))
+                replaced = held.join(joined_side(mine.select(spec.key), seen), spec.key, "left_semi").select(F.col("_category").alias(count_column), F.lit(-1).alias("n"))
                 counts = added.unionByName(replaced).groupBy(count_column).agg(F.sum("n").alias("job_count"))
                 _write_partition(counts, self.counts_path, writer, batch)
             rejected = self.write_rejects(quarantined(parsed, decoded, spec), writer, batch)
