@@ -64,3 +64,19 @@ def test_scan_pipe_file_reads_repaired_file(spark, odd_dir, tmp_path):
     names = [c for c in parsed.columns if c != "line_no"]
     assert from_file.columns == names
     assert _rows(from_file) == _rows(parsed.select(*names))
+
+
+def test_the_writer_of_a_single_file_sorts_nothing(spark, tmp_path, written_plans):
+    from pyspark.sql import functions as F
+
+    from tidemark.sinks.files import write_lines
+
+    lines = spark.range(50_000, numPartitions=7).select((49_999 - F.col("id")).alias("line_no"), F.format_string("line %d", 49_999 - F.col("id")).alias("line"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_lines(lines, str(tmp_path / "lines.txt"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    (part,) = (tmp_path / "lines.txt").glob("part-*")
+    assert part.read_text().splitlines() == [f"line {n}" for n in range(50_000)]
+    assert len(written_plans) == 1 and "Sort" not in written_plans[0]

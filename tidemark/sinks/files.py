@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.fs import exists
+from tidemark.session import work_root
 
 
 def write_lines(lines: DataFrame, path: str, order_col: str = "line_no", line_col: str = "line", single_file: bool = True) -> None:
@@ -17,12 +18,16 @@ def write_lines(lines: DataFrame, path: str, order_col: str = "line_no", line_co
     An existing ``path`` is an error: the writer never removes data it did
     not make.
 
-    With ``single_file`` the output is one part file (one writer, as a
-    single file requires); otherwise part files are written in parallel and
-    their name order is the line order.
+    With ``single_file`` the output is one part file: all tasks sort, and one
+    writer, as a single file requires, then copies the sorted parts one after
+    another, holding a line at a time. Otherwise part files are written in
+    parallel and their name order is the line order.
     """
-    ordered = lines.repartitionByRange(1, order_col) if single_file else lines.repartitionByRange(order_col)
-    ordered.sortWithinPartitions(order_col).select(line_col).write.option("lineSep", "\n").mode("errorifexists").text(path)
+    ordered = lines.repartitionByRange(order_col).sortWithinPartitions(order_col).select(line_col)
+    if single_file:
+        work_root(lines.sparkSession)  # where the checkpoint goes
+        ordered = ordered.checkpoint().coalesce(1)
+    ordered.write.option("lineSep", "\n").mode("errorifexists").text(path)
 
 
 @dataclass
